@@ -136,3 +136,57 @@ def lead_table_glimpse(spark: SparkSession, tables_dir: str, n: int = 5) -> Data
 
     return glimpse(lead_deal_view(spark, tables_dir), key="mql_id", n=n)
 
+
+
+def attribute_contingency_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from funnelchurn.operators.inference import contingency_tables
+
+    return contingency_tables(lead_deal_view(spark, tables_dir))
+
+
+def origin_attribute_independence_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from funnelchurn.operators.inference import fisher_monte_carlo
+
+    return fisher_monte_carlo(spark, attribute_contingency_tables(spark, tables_dir),
+                              replicates=2000, seed=123)
+
+
+def origin_attribute_chi_square(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from funnelchurn.operators.inference import chi_square_tests
+
+    return chi_square_tests(spark, attribute_contingency_tables(spark, tables_dir))
+
+
+# Yes/no seller flags tested against conversion.
+SELLER_FLAGS = ["has_company", "has_gtin"]
+
+
+def flag_conversion_exact_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from funnelchurn.operators.inference import flag_exact_tests, flag_tables
+
+    return flag_exact_tests(spark, flag_tables(lead_deal_view(spark, tables_dir), SELLER_FLAGS))
+
+
+def flag_conversion_odds_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from funnelchurn.operators.inference import flag_odds_ratios, flag_tables
+
+    return flag_odds_ratios(spark, flag_tables(lead_deal_view(spark, tables_dir), SELLER_FLAGS))
+
+
+# Predictors of the conversion regression: lead source and the four deal attributes.
+REGRESSION_PREDICTORS = ["origin"] + list(ld.DEAL_ATTRIBUTES)
+
+
+def regression_view(view: DataFrame) -> DataFrame:
+    """Attributes trimmed and lower-cased with empty as null, for the regression."""
+    from funnelchurn.functions.expressions import trim_lower_to_null
+
+    return view.select("converted", "origin",
+                       *[trim_lower_to_null(a).alias(a) for a in ld.DEAL_ATTRIBUTES])
+
+
+def conversion_logistic_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from funnelchurn.operators.inference import logistic_regression
+
+    return logistic_regression(spark, regression_view(lead_deal_view(spark, tables_dir)),
+                               "converted", REGRESSION_PREDICTORS)

@@ -23,9 +23,16 @@ def checkpoint_root(spark: SparkSession) -> str:
         if jsc_dir.isDefined():
             root = jsc_dir.get()
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a shared folder before running jobs"
-        )
+        master = spark.sparkContext.master
+        if not master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_CONF} is not set; point it at a shared folder before running jobs"
+            )
+        # Single-machine session without a setting: a fresh private folder is the shared folder.
+        import tempfile
+
+        root = tempfile.mkdtemp(prefix="funnelchurn-")
+        spark.conf.set(CHECKPOINT_CONF, root)
     if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
         spark.sparkContext.setCheckpointDir(root)
     return root
