@@ -190,3 +190,29 @@ def conversion_logistic_model(spark: SparkSession, tables_dir: str) -> DataFrame
 
     return logistic_regression(spark, regression_view(lead_deal_view(spark, tables_dir)),
                                "converted", REGRESSION_PREDICTORS)
+
+
+def lead_funnel_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole funnel job. Publishes the keyed lead table, the current deal table, deals matching
+    no lead (quarantine), the funnel summary, conversion by origin and by attribute, the
+    independence tests and the regression table; each output is a new committed version, so a
+    rerun replaces them atomically. Returns the published funnel summary."""
+    from funnelchurn.operators.inference import (contingency_tables, fisher_monte_carlo,
+                                                 logistic_regression)
+    from funnelchurn.session import table_fingerprint, work_path
+    from funnelchurn.sources import snapshot
+
+    root = work_path(spark, "funnel_report", table_fingerprint(tables_dir))
+    leads = snapshot.publish_and_reload(current_leads(spark, tables_dir), root, "leads")
+    deals = snapshot.publish_and_reload(current_deals(spark, tables_dir), root, "deals")
+    snapshot.publish_table(ld.orphan_deals(deals, leads), root, "orphan_deals")
+    view = ld.lead_deal_join(leads, deals)
+    summary = snapshot.publish_and_reload(fn.funnel_summary(view), root, "funnel_summary")
+    snapshot.publish_table(fn.conversion_by_origin(view), root, "conversion_by_origin")
+    snapshot.publish_table(fn.conversion_by_attribute(view), root, "conversion_by_attribute")
+    cells = snapshot.publish_and_reload(contingency_tables(view), root, "contingency_tables")
+    snapshot.publish_table(fisher_monte_carlo(spark, cells), root, "independence_tests")
+    snapshot.publish_table(
+        logistic_regression(spark, regression_view(view), "converted", REGRESSION_PREDICTORS),
+        root, "conversion_regression")
+    return summary

@@ -7,7 +7,6 @@ model" load the newest committed version and only train when none exists yet.
 
 from __future__ import annotations
 
-import math
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
@@ -226,4 +225,34 @@ def churn_forest_tuning(spark: SparkSession, tables_dir: str,
         "mtry", "accuracy_mean", "accuracy_sd", "kappa_mean", "kappa_sd", "selected")
 
 
-_ = math
+
+def what_if_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from funnelchurn.sources.tables import read_table
+
+    return read_table(spark, tables_dir, "churn_scenarios")
+
+
+def churn_what_if_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid requests as full profiles; rejected ones go to a quarantine table with a reason."""
+    from funnelchurn.operators import scenarios as sc
+
+    root = work_path(spark, "what_if", table_fingerprint(tables_dir))
+    requests = what_if_requests(spark, tables_dir)
+    snapshot.publish_table(sc.rejected_scenarios(requests), root, "rejected_scenarios")
+    return sc.what_if_profiles(requests)
+
+
+def score_profiles(model: PipelineModel, profiles: DataFrame) -> DataFrame:
+    from funnelchurn.operators import scenarios as sc
+
+    scored = fo.score_votes(model, profiles, ["scenario_id"], POSITIVE, NEGATIVE)
+    return scored.select("scenario_id", "p_yes", sc.churn_label("p_yes").alias("label"))
+
+
+def churn_what_if_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reload the saved forest (no refit), score every valid profile and publish the scores
+    keyed by scenario_id; returns the published scores."""
+    model, _ = saved_forest(spark, tables_dir)
+    profiles = churn_what_if_profiles(spark, tables_dir)
+    root = work_path(spark, "what_if", table_fingerprint(tables_dir))
+    return snapshot.publish_and_reload(score_profiles(model, profiles), root, "what_if_scores")
