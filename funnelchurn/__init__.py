@@ -13,3 +13,11 @@ The package is organised by role:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions that run on executors (pandas UDFs, grouped-state and batch functions) travel with
+# their code, so executors need not have this package installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
