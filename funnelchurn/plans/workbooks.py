@@ -43,3 +43,39 @@ def workbook_reload_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def status_counts_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wb.status_counts_by_day(current_rows(spark, tables_dir))
+
+
+# Reference SQL (DuckDB dialect) over the raw tables registered as views under their own names.
+
+CURRENT_WORKBOOK_ROWS_CTE = """
+latest AS (SELECT workbook, max(loaded_at) AS loaded_at FROM sheet_rows GROUP BY workbook),
+cur AS (
+  SELECT r.row_id, r.workbook, r.sheet_row,
+    CASE lower(nullif(trim(r.Status), '')) WHEN 'lead' THEN 'Lead' WHEN 'contacted' THEN 'Contacted'
+      WHEN 'qualified' THEN 'Qualified' WHEN 'proposal' THEN 'Proposal'
+      WHEN 'negotiation' THEN 'Negotiation' WHEN 'won' THEN 'Won' WHEN 'lost' THEN 'Lost'
+      ELSE nullif(trim(r.Status), '') END AS status,
+    r.exported_on, r.loaded_at
+  FROM sheet_rows r JOIN latest l ON r.workbook = l.workbook AND r.loaded_at = l.loaded_at)"""
+
+WORKBOOK_ROWS_LOAD_SQL = "WITH " + CURRENT_WORKBOOK_ROWS_CTE + " SELECT * FROM cur"
+
+STATUS_FUNNEL_SQL = "WITH " + CURRENT_WORKBOOK_ROWS_CTE + """,
+g AS (SELECT status AS stage, count(*)::BIGINT AS count FROM cur WHERE status IS NOT NULL
+      GROUP BY status)
+SELECT row_number() OVER (ORDER BY count DESC, stage)::INTEGER AS position, stage, count FROM g"""
+
+WORKBOOK_RELOAD_AUDIT_SQL = """
+WITH loads AS (SELECT workbook, count(DISTINCT loaded_at) AS loads, min(loaded_at) AS first_loaded,
+                      max(loaded_at) AS last_loaded FROM sheet_rows GROUP BY workbook),
+multi AS (SELECT * FROM loads WHERE loads >= 2),
+per_load AS (SELECT workbook, loaded_at, list(struct_pack(sheet_row := sheet_row, s := Status,
+                       e := exported_on) ORDER BY sheet_row, Status NULLS FIRST, exported_on)
+                       AS rows_list, count(*) AS n
+             FROM sheet_rows WHERE workbook IN (SELECT workbook FROM multi)
+             GROUP BY workbook, loaded_at),
+ch AS (SELECT workbook, count(DISTINCT rows_list) > 1 AS changed FROM per_load GROUP BY workbook)
+SELECT m.workbook, m.loads::BIGINT AS loads, p.n::BIGINT AS rows_per_load, ch.changed,
+       m.first_loaded, m.last_loaded
+FROM multi m JOIN per_load p ON p.workbook = m.workbook AND p.loaded_at = m.last_loaded
+JOIN ch ON ch.workbook = m.workbook"""
