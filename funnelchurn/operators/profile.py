@@ -114,7 +114,11 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     aggs = [F.count_if(F.col(c).isNull()).alias(f"_null_{i}") for i, c in enumerate(columns)]
     aggs += [F.stddev_samp(F.col(c).cast("double")).alias(f"_sd_{i}") for i, c in enumerate(columns)]
     pairs = list(product(range(len(columns)), repeat=2))
-    aggs += [F.corr(F.col(columns[i]).cast("double"), F.col(columns[j]).cast("double"))
+    # corr() raises on a zero variance under ANSI mode; the guarded quotient gives null instead.
+    aggs += [F.try_divide(F.covar_samp(F.col(columns[i]).cast("double"),
+                                       F.col(columns[j]).cast("double")),
+                          F.stddev_samp(F.col(columns[i]).cast("double"))
+                          * F.stddev_samp(F.col(columns[j]).cast("double")))
              .alias(f"_r_{i}_{j}") for i, j in pairs]
     one = df.agg(*aggs)
     rows = []
