@@ -256,3 +256,22 @@ def churn_what_if_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     profiles = churn_what_if_profiles(spark, tables_dir)
     root = work_path(spark, "what_if", table_fingerprint(tables_dir))
     return snapshot.publish_and_reload(score_profiles(model, profiles), root, "what_if_scores")
+
+
+def churn_forest_oob_error(spark: SparkSession, tables_dir: str,
+                           settings: fo.ForestSettings = TRAINING) -> DataFrame:
+    """Out-of-bag error of the training forest, overall and per class.
+
+    MLlib does not expose the rows each tree was grown on, so the forest's trees are grown in ten
+    seeded sub-forests with known samples (see ``forest.out_of_bag_predictions``); each training
+    row is classified by the majority vote of the trees that never saw it.
+    """
+    root = _root(spark, tables_dir, settings)
+    split = snapshot.publish_and_reload(split_customers(spark, tables_dir), root, "oob_rows")
+    train = split.where(F.col("split") == "train").drop("split")
+    _, cats, nums = predictor_columns(train)
+    levels = collect_levels(train, cats)
+    pred = fo.out_of_bag_predictions(train, KEY, LABEL, levels, cats, nums, settings,
+                                     positive=POSITIVE, negative=NEGATIVE)
+    pred = snapshot.publish_and_reload(pred, root, "out_of_bag_predictions")
+    return fo.error_by_class(pred, LABEL, (NEGATIVE, POSITIVE))
