@@ -82,9 +82,10 @@ def churn_forest_training_job(spark: SparkSession, tables_dir: str,
     train = split.where(F.col("split") == "train").repartition(
         spark.sparkContext.defaultParallelism)
     model = fo.fit_forest(train, levels, cats, nums, LABEL, POSITIVE, settings)
-    snapshot.save_model(spark, model, root, "forest")
+    folder = snapshot.save_model(spark, model, root, "forest")
     test = split.where(F.col("split") == "test")
-    scored = fo.score_votes(model, test, [KEY, F.col(LABEL).alias("actual")], POSITIVE, NEGATIVE)
+    scored = fo.score_votes(model, test, [KEY, F.col(LABEL).alias("actual")], POSITIVE, NEGATIVE,
+                            model_dir=folder)
     predictions = snapshot.publish_and_reload(scored, root, "test_predictions")
     return training_metrics(split, predictions)
 
@@ -103,14 +104,16 @@ def training_metrics(split: DataFrame, predictions: DataFrame) -> DataFrame:
 
 
 def saved_forest(spark: SparkSession, tables_dir: str, settings: fo.ForestSettings = TRAINING
-                 ) -> tuple[PipelineModel, DataFrame]:
-    """The newest saved model and its test predictions; trains once when none exists."""
+                 ) -> tuple[PipelineModel, str, DataFrame]:
+    """The newest saved model, its folder and its test predictions; trains once when none
+    exists."""
     root = _root(spark, tables_dir, settings)
-    model = snapshot.load_model(spark, root, "forest", PipelineModel.load)
-    if model is None or snapshot.latest_version_path(spark, root, "test_predictions") is None:
+    folder = snapshot.latest_version_path(spark, root, "forest")
+    if folder is None or snapshot.latest_version_path(spark, root, "test_predictions") is None:
         churn_forest_training_job(spark, tables_dir, settings)
-        model = snapshot.load_model(spark, root, "forest", PipelineModel.load)
-    return model, snapshot.read_published(spark, root, "test_predictions")
+        folder = snapshot.latest_version_path(spark, root, "forest")
+    model = PipelineModel.load(folder)
+    return model, folder, snapshot.read_published(spark, root, "test_predictions")
 
 
 def churn_forest_training(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,7 +121,7 @@ def churn_forest_training(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def test_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return saved_forest(spark, tables_dir)[1]
+    return saved_forest(spark, tables_dir)[2]
 
 
 def churn_confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,8 +145,9 @@ def churn_roc_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def churn_predict_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    model, _ = saved_forest(spark, tables_dir)
-    return fo.score_votes(model, cleaned_customers(spark, tables_dir), [KEY], POSITIVE, NEGATIVE)
+    model, folder, _ = saved_forest(spark, tables_dir)
+    return fo.score_votes(model, cleaned_customers(spark, tables_dir), [KEY], POSITIVE, NEGATIVE,
+                          model_dir=folder)
 
 
 def churn_predict_class(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -155,20 +159,20 @@ def churn_predict_probability(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def churn_forest_gini_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    model, _ = saved_forest(spark, tables_dir)
-    preds, _, _ = predictor_columns(cleaned_customers(spark, tables_dir))
+    model, _, _ = saved_forest(spark, tables_dir)
     _, cats, nums = predictor_columns(cleaned_customers(spark, tables_dir))
     # Feature order in the assembled vector: categorical indexes first, then numeric columns.
     return fo.gini_importance(spark, model, cats + nums)
 
 
 def churn_forest_permutation_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    model, _ = saved_forest(spark, tables_dir)
+    model, folder, _ = saved_forest(spark, tables_dir)
     root = _root(spark, tables_dir, TRAINING)
     rows = snapshot.read_published(spark, root, "modelling_rows")
     test = rows.where(F.col("split") == "test").drop("split")
     preds, _, _ = predictor_columns(test)
-    return fo.permutation_importance(model, test, KEY, LABEL, preds, SEED, POSITIVE, NEGATIVE)
+    return fo.permutation_importance(model, test, KEY, LABEL, preds, SEED, POSITIVE, NEGATIVE,
+                                     model_dir=folder)
 
 
 def _fold_rows(spark: SparkSession, tables_dir: str, settings: fo.ForestSettings) -> DataFrame:
@@ -242,20 +246,22 @@ def churn_what_if_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sc.what_if_profiles(requests)
 
 
-def score_profiles(model: PipelineModel, profiles: DataFrame) -> DataFrame:
+def score_profiles(model: PipelineModel, profiles: DataFrame, model_dir: str | None = None
+                   ) -> DataFrame:
     from funnelchurn.operators import scenarios as sc
 
-    scored = fo.score_votes(model, profiles, ["scenario_id"], POSITIVE, NEGATIVE)
+    scored = fo.score_votes(model, profiles, ["scenario_id"], POSITIVE, NEGATIVE, model_dir)
     return scored.select("scenario_id", "p_yes", sc.churn_label("p_yes").alias("label"))
 
 
 def churn_what_if_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reload the saved forest (no refit), score every valid profile and publish the scores
     keyed by scenario_id; returns the published scores."""
-    model, _ = saved_forest(spark, tables_dir)
+    model, folder, _ = saved_forest(spark, tables_dir)
     profiles = churn_what_if_profiles(spark, tables_dir)
     root = work_path(spark, "what_if", table_fingerprint(tables_dir))
-    return snapshot.publish_and_reload(score_profiles(model, profiles), root, "what_if_scores")
+    return snapshot.publish_and_reload(score_profiles(model, profiles, folder), root,
+                                       "what_if_scores")
 
 
 def churn_forest_oob_error(spark: SparkSession, tables_dir: str,
