@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from funnelchurn.operators import customers as cu
 from funnelchurn.operators import profile as pr
@@ -134,10 +133,6 @@ def approx_charges_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
                                ["MonthlyCharges", "TotalCharges"], CHARGE_PERCENTILES)
 
 
-def churn_label_share_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Customers with a non-null label per value, used by the sampling jobs."""
-    return cleaned_customers(spark, tables_dir).groupBy("Churn").agg(F.count(F.lit(1)).alias("n"))
-
 
 # Reference SQL (DuckDB dialect) over the raw tables registered as views under their own names.
 
