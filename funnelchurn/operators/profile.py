@@ -38,20 +38,32 @@ def summary_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def summary_categorical(df: DataFrame, columns: Sequence[str], max_levels: int = 7,
                         other: str = "(Other)") -> DataFrame:
     """Counts per level; beyond ``max_levels`` levels the most frequent ``max_levels - 1`` keep
-    a row and the rest pool into ``other``. Nulls add a row with a null level."""
+    a row and the rest pool into ``other``. Nulls add a row with a null level.
+
+    Only the leading levels of each column are ranked (``row_number() <= k`` becomes a
+    per-partition ``WindowGroupLimit``); the pooled row is the column total minus those, so a
+    column with very many distinct values never sits in one window partition.
+    """
     long = df.select(*columns).unpivot([], list(columns), "column_name", "level")
     counts = long.groupBy("column_name", "level").agg(F.count(F.lit(1)).alias("n"))
     present = counts.where(F.col("level").isNotNull())
-    by_col = Window.partitionBy("column_name")
+    stats = present.groupBy("column_name").agg(F.count(F.lit(1)).alias("k"),
+                                                F.sum("n").alias("total"))
+    keep = max_levels - 1
     by_freq = Window.partitionBy("column_name").orderBy(F.desc("n"), F.asc("level"))
-    ranked = (present.withColumn("k", F.count(F.lit(1)).over(by_col))
-                     .withColumn("rn", F.row_number().over(by_freq)))
-    label = F.when((F.col("k") <= max_levels) | (F.col("rn") <= max_levels - 1),
-                   F.col("level")).otherwise(F.lit(other))
-    pooled = ranked.groupBy("column_name", label.alias("level")).agg(F.sum("n").alias("n"))
+    leading = (present.withColumn("rn", F.row_number().over(by_freq))
+                      .where(F.col("rn") <= max_levels).drop("rn"))
+    j = leading.join(stats, "column_name")
+    few = j.where(F.col("k") <= max_levels).select("column_name", "level", "n")
+    ranked = (j.where(F.col("k") > max_levels)
+               .withColumn("rn", F.row_number().over(by_freq)).where(F.col("rn") <= keep))
+    top = ranked.select("column_name", "level", "n")
+    pooled = ranked.groupBy("column_name").agg(
+        (F.max("total") - F.sum("n")).alias("n")).select(
+        "column_name", F.lit(other).alias("level"), "n")
     nulls = counts.where(F.col("level").isNull())
-    return pooled.unionByName(nulls).select("column_name", "level",
-                                            F.col("n").cast("bigint").alias("n"))
+    return (few.unionByName(top).unionByName(pooled).unionByName(nulls)
+               .select("column_name", "level", F.col("n").cast("bigint").alias("n")))
 
 
 def missing_cell_count(df: DataFrame, text_markers: bool = False) -> Column:
