@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from funnelchurn.functions import distributions as dist
 from funnelchurn.operators.funnel import attribute_levels
 from funnelchurn.operators.leads import DEAL_ATTRIBUTES
+from funnelchurn.session import checkpoint_root
 
 _ALMOST_ONE = 1.0 + 64 * np.finfo(float).eps
 
@@ -167,7 +168,8 @@ def flag_odds_ratios(spark: SparkSession, tables: DataFrame) -> DataFrame:
 
 
 def logistic_regression(spark: SparkSession, view: DataFrame, outcome: str,
-                        predictors: Sequence[str], max_iter: int = 100) -> DataFrame:
+                        predictors: Sequence[str], max_iter: int = 25, tol: float = 1e-8
+                        ) -> DataFrame:
     """Unpenalised logistic regression over complete cases, fitted on aggregated cells.
 
     Each predictor is indicator-coded with its first level (lower-cased text, then text) as
@@ -179,6 +181,10 @@ def logistic_regression(spark: SparkSession, view: DataFrame, outcome: str,
     cells = cases.groupBy(*predictors).agg(
         F.sum(F.col(outcome)).cast("double").alias("_y1"),
         F.count(F.lit(1)).cast("double").alias("_n"))
+    # The cell table is read once per predictor and by every solver iteration: materialise it
+    # (reliably, in the shared checkpoint folder) instead of recomputing it from the raw tables.
+    checkpoint_root(spark)
+    cells = cells.checkpoint(eager=True)
     level_rows = {}
     for p in predictors:
         lv = (cells.groupBy(F.col(p).alias("level"))
@@ -211,7 +217,7 @@ def logistic_regression(spark: SparkSession, view: DataFrame, outcome: str,
         long = long.withColumn("_features", F.array().cast("array<double>"))
     glr = GeneralizedLinearRegression(family="binomial", link="logit", featuresCol="_features",
                                       labelCol="_label", weightCol="_w", maxIter=max_iter,
-                                      tol=1e-10, regParam=0.0)
+                                      tol=tol, regParam=0.0)
     try:
         model = glr.fit(long)
         s = model.summary
