@@ -405,3 +405,24 @@ UNION ALL SELECT 'missing_origin',
 UNION ALL SELECT 'late_captures',
   (SELECT count(*) FROM mql_leads
    WHERE CAST(timezone('UTC', captured_at) AS DATE) - first_contact_date > 7)::BIGINT"""
+
+
+def orphan_deals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current deals whose lead is unknown: the funnel report's quarantine table."""
+    return ld.orphan_deals(current_deals(spark, tables_dir), current_leads(spark, tables_dir))
+
+
+def roster_date_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reps whose leaving day precedes their start day, with the gap in days."""
+    reps = read_table(spark, tables_dir, "sales_reps")
+    return (reps.where(F.col("left_on") < F.col("hired_on"))
+                .select("rep_id", "role", "team", "hired_on", "left_on",
+                        F.datediff("hired_on", "left_on").alias("days_before_start")))
+
+
+ORPHAN_DEALS_SQL = "WITH " + CURRENT_LEADS_CTE + "," + CURRENT_DEALS_CTE + """
+SELECT d.* FROM deals d WHERE d.mql_id NOT IN (SELECT mql_id FROM leads)"""
+
+ROSTER_DATE_ANOMALIES_SQL = """
+SELECT rep_id, role, team, hired_on, left_on, (hired_on - left_on)::INTEGER AS days_before_start
+FROM sales_reps WHERE left_on < hired_on"""

@@ -83,6 +83,7 @@ def churn_forest_training_job(spark: SparkSession, tables_dir: str,
         spark.sparkContext.defaultParallelism)
     model = fo.fit_forest(train, levels, cats, nums, LABEL, POSITIVE, settings)
     folder = snapshot.save_model(spark, model, root, "forest")
+    fo.remember_saved(folder, model)
     test = split.where(F.col("split") == "test")
     scored = fo.score_votes(model, test, [KEY, F.col(LABEL).alias("actual")], POSITIVE, NEGATIVE,
                             model_dir=folder)
@@ -112,7 +113,7 @@ def saved_forest(spark: SparkSession, tables_dir: str, settings: fo.ForestSettin
     if folder is None or snapshot.latest_version_path(spark, root, "test_predictions") is None:
         churn_forest_training_job(spark, tables_dir, settings)
         folder = snapshot.latest_version_path(spark, root, "forest")
-    model = PipelineModel.load(folder)
+    model = fo.load_pipeline(folder)
     return model, folder, snapshot.read_published(spark, root, "test_predictions")
 
 
@@ -246,6 +247,13 @@ def churn_what_if_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sc.what_if_profiles(requests)
 
 
+def churn_what_if_rejections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What-if requests refused by validation, with the reason."""
+    from funnelchurn.operators import scenarios as sc
+
+    return sc.rejected_scenarios(what_if_requests(spark, tables_dir))
+
+
 def score_profiles(model: PipelineModel, profiles: DataFrame, model_dir: str | None = None
                    ) -> DataFrame:
     from funnelchurn.operators import scenarios as sc

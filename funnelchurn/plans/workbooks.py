@@ -79,3 +79,6 @@ SELECT m.workbook, m.loads::BIGINT AS loads, p.n::BIGINT AS rows_per_load, ch.ch
        m.first_loaded, m.last_loaded
 FROM multi m JOIN per_load p ON p.workbook = m.workbook AND p.loaded_at = m.last_loaded
 JOIN ch ON ch.workbook = m.workbook"""
+
+STATUS_COUNTS_BY_DAY_SQL = "WITH " + CURRENT_WORKBOOK_ROWS_CTE + """
+SELECT exported_on, status, count(*)::BIGINT AS count FROM cur GROUP BY exported_on, status"""

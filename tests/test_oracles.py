@@ -39,6 +39,9 @@ CASES = {
     "status_funnel": (workbooks.status_funnel, workbooks.STATUS_FUNNEL_SQL),
     "workbook_reload_audit": (workbooks.workbook_reload_audit,
                               workbooks.WORKBOOK_RELOAD_AUDIT_SQL),
+    "status_counts_by_day": (workbooks.status_counts_by_day, workbooks.STATUS_COUNTS_BY_DAY_SQL),
+    "orphan_deals": (funnel.orphan_deals, funnel.ORPHAN_DEALS_SQL),
+    "roster_date_anomalies": (funnel.roster_date_anomalies, funnel.ROSTER_DATE_ANOMALIES_SQL),
     "churn_clean_customers": (churn.churn_clean_customers, churn.CHURN_CLEAN_CUSTOMERS_SQL),
     "churn_quarantined_customers": (churn.churn_quarantined_customers,
                                     churn.CHURN_QUARANTINED_CUSTOMERS_SQL),
