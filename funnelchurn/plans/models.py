@@ -104,17 +104,31 @@ def training_metrics(split: DataFrame, predictions: DataFrame) -> DataFrame:
     return n.unionByName(m).unionByName(auc)
 
 
-def saved_forest(spark: SparkSession, tables_dir: str, settings: fo.ForestSettings = TRAINING
-                 ) -> tuple[PipelineModel, str, DataFrame]:
-    """The newest saved model, its folder and its test predictions; trains once when none
-    exists."""
+def saved_model_folder(spark: SparkSession, tables_dir: str,
+                       settings: fo.ForestSettings = TRAINING) -> str:
+    """Folder of the newest saved model; trains once when no model or test predictions exist."""
     root = _root(spark, tables_dir, settings)
     folder = snapshot.latest_version_path(spark, root, "forest")
     if folder is None or snapshot.latest_version_path(spark, root, "test_predictions") is None:
         churn_forest_training_job(spark, tables_dir, settings)
         folder = snapshot.latest_version_path(spark, root, "forest")
-    model = fo.load_pipeline(folder)
-    return model, folder, snapshot.read_published(spark, root, "test_predictions")
+    return folder
+
+
+def saved_forest(spark: SparkSession, tables_dir: str, settings: fo.ForestSettings = TRAINING
+                 ) -> tuple[PipelineModel, str, DataFrame]:
+    """The newest saved model (forest included), its folder and its test predictions."""
+    folder = saved_model_folder(spark, tables_dir, settings)
+    root = _root(spark, tables_dir, settings)
+    return (fo.load_pipeline(folder), folder,
+            snapshot.read_published(spark, root, "test_predictions"))
+
+
+def saved_scorer(spark: SparkSession, tables_dir: str) -> tuple[PipelineModel, str]:
+    """Feature stages of the newest saved model and its folder: enough to score by tree votes,
+    without deserialising the forest on the driver."""
+    folder = saved_model_folder(spark, tables_dir)
+    return fo.load_feature_stages(spark, folder), folder
 
 
 def churn_forest_training(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,7 +136,8 @@ def churn_forest_training(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def test_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return saved_forest(spark, tables_dir)[2]
+    saved_model_folder(spark, tables_dir)
+    return snapshot.read_published(spark, _root(spark, tables_dir, TRAINING), "test_predictions")
 
 
 def churn_confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,7 +161,7 @@ def churn_roc_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def churn_predict_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    model, folder, _ = saved_forest(spark, tables_dir)
+    model, folder = saved_scorer(spark, tables_dir)
     return fo.score_votes(model, cleaned_customers(spark, tables_dir), [KEY], POSITIVE, NEGATIVE,
                           model_dir=folder)
 
@@ -167,7 +182,7 @@ def churn_forest_gini_importance(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def churn_forest_permutation_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    model, folder, _ = saved_forest(spark, tables_dir)
+    model, folder = saved_scorer(spark, tables_dir)
     root = _root(spark, tables_dir, TRAINING)
     rows = snapshot.read_published(spark, root, "modelling_rows")
     test = rows.where(F.col("split") == "test").drop("split")
@@ -265,7 +280,7 @@ def score_profiles(model: PipelineModel, profiles: DataFrame, model_dir: str | N
 def churn_what_if_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reload the saved forest (no refit), score every valid profile and publish the scores
     keyed by scenario_id; returns the published scores."""
-    model, folder, _ = saved_forest(spark, tables_dir)
+    model, folder = saved_scorer(spark, tables_dir)
     profiles = churn_what_if_profiles(spark, tables_dir)
     root = work_path(spark, "what_if", table_fingerprint(tables_dir))
     return snapshot.publish_and_reload(score_profiles(model, profiles, folder), root,
