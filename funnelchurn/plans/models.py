@@ -79,9 +79,8 @@ def churn_forest_training_job(spark: SparkSession, tables_dir: str,
     split = snapshot.publish_and_reload(split_customers(spark, tables_dir), root, "modelling_rows")
     preds, cats, nums = predictor_columns(split.drop("split"))
     levels = collect_levels(split, cats)
-    train = split.where(F.col("split") == "train").repartition(
-        spark.sparkContext.defaultParallelism)
-    model = fo.fit_forest(train, levels, cats, nums, LABEL, POSITIVE, settings)
+    train = split.where(F.col("split") == "train")
+    model = fo.fit_forest(train, levels, cats, nums, LABEL, POSITIVE, settings, key=KEY)
     folder = snapshot.save_model(spark, model, root, "forest")
     fo.remember_saved(folder, model)
     test = split.where(F.col("split") == "test")
@@ -222,7 +221,7 @@ def churn_forest_tuning(spark: SparkSession, tables_dir: str,
         mtry, fold = task
         s = fo.with_settings(settings, mtry=mtry)
         m = fo.fit_forest(rows.where(F.col("fold") != fold), levels, cats, nums, LABEL, POSITIVE,
-                          s, indicator_coding=True)
+                          s, indicator_coding=True, key=KEY)
         held = fo.score_votes(m, rows.where(F.col("fold") == fold),
                               [F.col(LABEL).alias("actual")], POSITIVE, NEGATIVE)
         metrics = {r.metric: r.value for r in ev.confusion_metrics(held).collect()}
@@ -239,7 +238,8 @@ def churn_forest_tuning(spark: SparkSession, tables_dir: str,
                   reverse=True)[0]
     best_mtry = -best[1]
     model = fo.fit_forest(rows, levels, cats, nums, LABEL, POSITIVE,
-                          fo.with_settings(settings, mtry=best_mtry), indicator_coding=True)
+                          fo.with_settings(settings, mtry=best_mtry), indicator_coding=True,
+                          key=KEY)
     snapshot.save_model(spark, model, _root(spark, tables_dir, settings), "tuned_forest")
     return summary.withColumn("selected", F.col("mtry") == best_mtry).select(
         "mtry", "accuracy_mean", "accuracy_sd", "kappa_mean", "kappa_sd", "selected")
