@@ -174,10 +174,10 @@ def churn_predict_probability(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def churn_forest_gini_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    model, _, _ = saved_forest(spark, tables_dir)
+    folder = saved_model_folder(spark, tables_dir)
     _, cats, nums = predictor_columns(cleaned_customers(spark, tables_dir))
     # Feature order in the assembled vector: categorical indexes first, then numeric columns.
-    return fo.gini_importance(spark, model, cats + nums)
+    return fo.saved_gini_importance(spark, folder, cats + nums)
 
 
 def churn_forest_permutation_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
