@@ -72,9 +72,8 @@ def clean_customers(raw: DataFrame, key: str = "customerID",
         key, *[F.col(f"_row.{c}").alias(c) for c in others])
     norm = normalize_customers(kept).select(*raw.columns)
     median = median_value(fill_from if fill_from is not None else norm, "TotalCharges")
-    return (norm.crossJoin(F.broadcast(median))
-                .withColumn("TotalCharges", F.coalesce("TotalCharges", "median"))
-                .drop("median"))
+    return norm.withColumn("TotalCharges",
+                           F.coalesce("TotalCharges", median.select("median").scalar()))
 
 
 def text_columns(df: DataFrame, exclude: Sequence[str] = ("customerID",)) -> list[str]:

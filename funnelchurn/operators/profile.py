@@ -275,6 +275,6 @@ def glimpse(df: DataFrame, key: str, n: int = 5) -> DataFrame:
     meta = df.sparkSession.createDataFrame(
         [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(fields)],
         "position int, column_name string, data_type string")
-    rows = df.agg(F.count(F.lit(1)).alias("rows"))
-    return (meta.join(vals, "column_name", "left").crossJoin(rows)
+    rows = df.agg(F.count(F.lit(1))).scalar()
+    return (meta.join(vals, "column_name", "left").withColumn("rows", rows)
                 .select("position", "column_name", "data_type", "rows", "first_values"))
