@@ -25,6 +25,8 @@ from funnelchurn.llm.scratch import Scratch
 
 #: Upper bounds of neighbouring size classes differ by this factor.
 _CLASS_GROWTH = 1.7
+#: Rounds in which each document is compared with one other before all remaining pairs are.
+_ROUNDS = 4
 #: Documents whose prefixes are sent to the JVM at once.
 _CHUNK = 1000
 
@@ -68,12 +70,14 @@ def _orders(number: int, part: int, whole: int) -> tuple[int, int]:
     return m, m - differ
 
 
-def prefix_keys(tokens: np.ndarray, part: int, whole: int) -> np.ndarray:
-    """Keys of a set's prefixes; sets with a similarity of part/whole or more share enough keys.
+def prefix_keys(tokens: np.ndarray, part: int, whole: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of a set's prefixes, and beside each how many of them a similar set must share.
 
     A set is filed under its own size class and those of the largest sets it can be similar to.
+    The second array holds the class in its upper and the number in its lower 20 bits; two similar
+    sets share at least the larger of their numbers of keys of some class.
     """
-    size, found = len(tokens), []
+    size, found, needs = len(tokens), [tokens[:0]], [np.empty(0, np.int32)]
     for number in range(_class_of(size), _class_of(size * whole // part) + 1):
         m, agree = _orders(number, part, whole)
         if m == 1:  # sets so small that similar ones are equal
@@ -86,7 +90,10 @@ def prefix_keys(tokens: np.ndarray, part: int, whole: int) -> np.ndarray:
         found.append(mix(prefix[full] + mix(full.astype(np.uint64) + salt)))
         if m - len(full) >= agree:  # similar sets may agree on empty prefixes alone
             found.append(mix(np.array([salt + np.uint64(m)], np.uint64)))
-    return np.concatenate(found) if found else tokens[:0]
+        need = max(1, agree - (m - len(full)))
+        needs.append(np.full(len(found[-1]) if m - len(full) < agree else len(full) + 1,
+                             number << 20 | need, np.int32))
+    return np.concatenate(found), np.concatenate(needs)
 
 
 def _sizes(words: int):
@@ -106,7 +113,7 @@ def _prefixes(words: int, part: int, whole: int):
         done: set[int] = set()  # equal sets are filed once per task
         for batch in batches:
             for start in range(0, batch.num_rows, _CHUNK):
-                nodes, keys = [], []
+                nodes, keys, needs = [], [], []
                 for text in batch.column("text").slice(start, _CHUNK).to_pylist():
                     tokens = shingles(text or "", words)
                     if not len(tokens) or (node := set_id(tokens)) in done:
@@ -114,13 +121,15 @@ def _prefixes(words: int, part: int, whole: int):
                     if len(done) >= 1_000_000:
                         done.clear()
                     done.add(node)
-                    own = prefix_keys(tokens, part, whole)
+                    own, need = prefix_keys(tokens, part, whole)
                     keys.append(own)
+                    needs.append(need)
                     nodes.append(np.full(len(own), node, np.int64))
                 if keys:
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.concatenate(keys).view(np.int64)),
-                         pa.array(np.concatenate(nodes))], ["key", "node"])
+                         pa.array(np.concatenate(nodes)), pa.array(np.concatenate(needs))],
+                        ["key", "node", "need"])
     return run
 
 
@@ -155,12 +164,9 @@ def jaccard_components(docs: DataFrame, words: int = 5, part: int = 80, whole: i
     id_type = rows.schema["doc_id"].dataType.simpleString()
     sized = scratch.table(rows.mapInArrow(
         _sizes(words), f"doc_id {id_type}, text_hash long, node long, size long"), "sized")
-    key = Window.partitionBy("key")
-    shared = scratch.table(
-        rows.select("text").mapInArrow(_prefixes(words, part, whole), "key long, node long")
-        .select("key", "node", F.min("node").over(key).alias("first"),
-                F.max("node").over(key).alias("last"))
-        .where("first < last").drop("last"), "shared")
+    prefixes = rows.select("text").mapInArrow(
+        _prefixes(words, part, whole), "key long, node long, need int")
+    shared = scratch.table(_enough(_enough(scratch.table(_common(prefixes), "common"))), "shared")
 
     chosen = sized.join(shared.select("node").distinct(), "node").groupBy("node").agg(
         F.min(F.struct("doc_id", "text_hash")).alias("d")).select("node", "d.*")
@@ -169,26 +175,33 @@ def jaccard_components(docs: DataFrame, words: int = 5, part: int = 80, whole: i
         & (F.col("r.text_hash") == F.col("c.text_hash"))).select("node", "text")
     sets = scratch.table(texts.mapInArrow(_sets(words), "node long, tokens array<long>"), "sets")
 
-    # First every document is compared with the one it shares most prefixes with among the first
-    # of its groups: this settles large groups of near copies with one comparison for each member.
-    agreed = shared.where("first < node").groupBy("node", "first").agg(F.count("*").alias("n"))
-    best = agreed.groupBy("node").agg(F.max(F.struct("n", "first")).alias("best")).select(
-        F.col("best.first").alias("a"), F.col("node").alias("b"))
-    links = scratch.table(_linked(best, sets, part, whole), "links")
-    parts = scratch.table(connected_components(links, scratch, "near"), "parts")
-
-    # Then all pairs that agree under enough orders and aren't yet in one component.
-    placed = shared.select("key", "node").distinct().join(parts, "node", "left").select(
-        "key", "node", F.coalesce("component", "node").alias("component"))
-    mixed = scratch.table(
-        placed.select("*", F.min("component").over(key).alias("low"),
-                      F.max("component").over(key).alias("high"))
-        .where("low < high").drop("low", "high"), "mixed")
+    # Each document is compared with one other at a time, the one it shares most prefixes with among
+    # the leading members of its groups, so a large group of near copies never forms all its pairs.
+    # The first leaders are the documents with most company, which edits have touched least.
+    links, parts = None, None
+    company = shared.groupBy("node").agg(F.sum("members").alias("company"))
+    for step in range(_ROUNDS):
+        mixed = scratch.table(_mixed(shared, parts), f"mixed-{step}")
+        rank = F.xxhash64("node", F.lit(step)) if step else -F.col("company")
+        ranked = mixed if step else mixed.join(company, "node")
+        first = ranked.groupBy("key").agg(
+            F.min(F.struct(rank.alias("rank"), "node", "component")).alias("f"))
+        near = mixed.join(first, "key").where("component != f.component").groupBy(
+            F.col("node").alias("b"), F.col("f.node").alias("a")).agg(F.count("*").alias("n"))
+        best = near.groupBy("b").agg(F.max(F.struct("n", "a")).alias("best"))
+        found = _linked(best.select("best.a", "b"), sets, part, whole)
+        links = scratch.table(found if links is None else links.union(found), f"links-{step}")
+        parts = scratch.table(connected_components(links, scratch, f"near-{step}"), f"parts-{step}")
+
+    # What is left are all pairs that agree under enough orders and lie in different components.
+    mixed = scratch.table(_mixed(shared, parts), "mixed")
     open_pairs = mixed.alias("x").join(mixed.alias("y"), "key").where(
-        "x.node < y.node and x.component != y.component").select(
-        F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
-    more = _linked(open_pairs, sets, part, whole)
-    links = scratch.table(links.union(more), "all-links")
+        "x.node < y.node and x.component != y.component").groupBy(
+        F.col("x.node").alias("a"), F.col("y.node").alias("b"),
+        F.shiftright("x.need", 20).alias("size_class")).agg(
+        F.count("*").alias("n"), F.max(F.greatest("x.need", "y.need")).alias("need")).where(
+        F.col("n") >= F.col("need").bitwiseAND(0xFFFFF)).select("a", "b").distinct()
+    links = scratch.table(links.union(_linked(open_pairs, sets, part, whole)), "links")
     parts = connected_components(links, scratch, "all")
 
     labelled = sized.join(parts, "node", "left").withColumn(
@@ -199,10 +212,37 @@ def jaccard_components(docs: DataFrame, words: int = 5, part: int = 80, whole: i
         "doc_id", F.col("size").alias("n_shingles"),
         F.when(F.col("component").isNull(), F.col("doc_id")).otherwise(F.col("least_id"))
         .alias("component_id")), "result")
-    scratch.drop("sized", "shared", "sets", "links", "parts", "mixed", "all-links")
+    scratch.drop("sized", "common", "shared", "sets", "links", "mixed", *(
+        f"{name}-{step}" for name in ("mixed", "links", "parts") for step in range(_ROUNDS)))
     return result
 
 
+def _common(prefixes: DataFrame) -> DataFrame:
+    """Rows whose key occurs with two nodes or more, with the number of rows that have the key."""
+    key = Window.partitionBy("key")
+    return prefixes.select(
+        "key", "node", "need", F.min("node").over(key).alias("low"),
+        F.max("node").over(key).alias("high"), F.count("*").over(key).alias("members")) \
+        .where("low < high").select("key", "node", "need", "members")
+
+
+def _enough(common: DataFrame) -> DataFrame:
+    """Drop nodes that share fewer keys with all others together than with one similar set."""
+    keep = common.groupBy("node", "need").agg(F.count_distinct("key").alias("n")).where(
+        F.col("n") >= F.col("need").bitwiseAND(0xFFFFF)).select("node", "need")
+    return _common(common.drop("members").join(keep, ["node", "need"]))
+
+
+def _mixed(shared: DataFrame, parts: DataFrame | None) -> DataFrame:
+    """Rows of ``shared`` whose key occurs in two components or more."""
+    key = Window.partitionBy("key")
+    rows = shared.select("*", F.col("node").alias("component")) if parts is None else \
+        shared.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    return rows.select("*", F.min("component").over(key).alias("low"),
+                       F.max("component").over(key).alias("high")) \
+        .where("low < high").select("key", "node", "need", "component").distinct()
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, part: int, whole: int) -> DataFrame:
     """Those of ``pairs(a, b)`` whose sets are similar enough."""
     both = pairs.join(sets.select(F.col("node").alias("a"), F.col("tokens").alias("ta")), "a") \
