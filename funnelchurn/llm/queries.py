@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from funnelchurn.llm.jaccard_join import jaccard_components
+from funnelchurn.llm.secret_scan import scan_secrets
+from funnelchurn.llm.token_counts import count_tokens
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -16,3 +20,29 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Components of documents that share 85% of their four-word shingles."""
     return jaccard_components(_table(spark, tables_dir, "documents"), 4, 85, 100)
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes and tokens of each document, and whether it exceeds a context of 1,024 tokens."""
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return count_tokens(_table(spark, tables_dir, "documents"), file).withColumn(
+        "over_limit", F.col("n_tokens") > 1024)
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials found in each document, counted by kind and listed by position."""
+    found = scan_secrets(_table(spark, tables_dir, "documents"))
+    kinds = ("assign", "access", "hex")
+
+    def of(*wanted):
+        return F.filter("secrets", lambda s: s["kind"].isin(*wanted))
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    return found.select(
+        "doc_id",
+        *(F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed(of(*kinds)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"))
