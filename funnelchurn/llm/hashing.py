@@ -39,13 +39,27 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+#: Bytes of words: all but ASCII white space, or letters, digits and whatever isn't ASCII.
+_VISIBLE = np.array([b != 32 and not 9 <= b <= 13 for b in range(256)])
+_LETTERS = np.array([b > 127 or chr(b).isalnum() for b in range(256)])
+
+
+def word_spans(x: np.ndarray, letters: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the words of a text's bytes."""
+    inside = np.zeros(len(x) + 2, np.int8)
+    inside[1:-1] = (_LETTERS if letters else _VISIBLE)[x]
+    edge = np.diff(inside)
+    return np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
+
+
 def word_hashes(text: str) -> np.ndarray:
     """One fingerprint for each word of ``text``, in order."""
     x = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
-    inside = np.zeros(len(x) + 2, np.int8)
-    inside[1:-1] = (x != 32) & ((x < 9) | (x > 13))
-    edge = np.diff(inside)
-    starts, ends = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
+    return span_hashes(x, *word_spans(x))
+
+
+def span_hashes(x: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One fingerprint for each span; spans are in order and don't overlap."""
     out = np.empty(len(starts), np.uint64)
     i = 0
     while i < len(starts):

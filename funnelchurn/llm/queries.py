@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelchurn.llm.jaccard_join import jaccard_components
+from funnelchurn.llm.packing import pack_documents
 from funnelchurn.llm.secret_scan import scan_secrets
+from funnelchurn.llm.source_mixing import mix_sources
 from funnelchurn.llm.token_counts import count_tokens
 
 
@@ -17,6 +19,10 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(posixpath.join(tables_dir, f"{name}.parquet"))
 
 
+def _tokenizer_file() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Components of documents that share 85% of their four-word shingles."""
     return jaccard_components(_table(spark, tables_dir, "documents"), 4, 85, 100)
@@ -24,8 +30,7 @@ def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes and tokens of each document, and whether it exceeds a context of 1,024 tokens."""
-    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return count_tokens(_table(spark, tables_dir, "documents"), file).withColumn(
+    return count_tokens(_table(spark, tables_dir, "documents"), _tokenizer_file()).withColumn(
         "over_limit", F.col("n_tokens") > 1024)
 
 
@@ -46,3 +51,13 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
         *(F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
         F.sha2(listed(of(*kinds)), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"))
+
+
+def packed_token_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents as rows of 2,048 token ids."""
+    return pack_documents(_table(spark, tables_dir, "documents"), _tokenizer_file())
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One pass over the corpus in which small sources weigh more than their size."""
+    return mix_sources(_table(spark, tables_dir, "documents"))

@@ -9,7 +9,8 @@ pre-token is ever shuffled.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -37,21 +38,52 @@ def frequent_pretokens(docs: DataFrame, size: int) -> list[str]:
     return [row["item"] for row in top or []]
 
 
-class PretokenCounts(dict):
-    """Token counts by pre-token; unknown ones are encoded and kept up to a number."""
+class PretokenTable(dict):
+    """Values by pre-token; unknown ones are computed and kept while they are in use.
 
-    def __init__(self, tokenizer: Tokenizer, frequent: dict[str, int], room: int):
+    At most twice ``room`` values are kept: when that many are new, older unused ones go.
+    """
+
+    def __init__(self, compute: Callable[[str], object], frequent: dict, room: int):
         super().__init__(frequent)
-        self._tokenizer, self._frequent, self._room = tokenizer, frequent, room
+        self._compute, self._frequent, self._room, self._older = compute, frequent, room, {}
 
-    def __missing__(self, piece: str) -> int:
-        count = len(self._tokenizer.encode(piece, add_special_tokens=False))
+    def __missing__(self, piece: str):
+        value = self._older.get(piece)
+        if value is None:
+            value = self._compute(piece)
         if len(piece) <= 64:
             if len(self) >= len(self._frequent) + self._room:
+                self._older = dict(self)
                 self.clear()
                 self.update(self._frequent)
-            self[piece] = count
-        return count
+            self[piece] = value
+        return value
+
+
+#: One table for each purpose in a Python worker, kept from one task to the next.
+_worker_tables: dict[object, PretokenTable] = {}
+
+
+def worker_table(key: object, make: Callable[[], PretokenTable]) -> PretokenTable:
+    """The worker's table for ``key``; only the latest few keys keep theirs."""
+    if key not in _worker_tables:
+        while len(_worker_tables) >= 2:
+            _worker_tables.pop(next(iter(_worker_tables)))
+        _worker_tables[key] = make()
+    return _worker_tables[key]
+
+
+def splitter(tokenizer: Tokenizer) -> Callable[[str], list[str] | None]:
+    """A function that gives a text's pre-tokens, or None if only the tokenizer can split it."""
+    special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+
+    def split(text: str) -> list[str] | None:
+        if _PLAIN.fullmatch(text) and not any(s in text for s in special):
+            return _SPLIT.findall(text)
+        return None
+
+    return split
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, table_size: int = 20_000,
@@ -68,22 +100,23 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, table_size: int = 20_000,
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
     tokenizer = Tokenizer.from_str(definition)
-    special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
     pieces = frequent_pretokens(rows, table_size)
     frequent = {p: len(tokenizer.encode(p, add_special_tokens=False)) for p in pieces}
-    shared = context.broadcast((definition, frequent))
+    shared, run = context.broadcast((definition, frequent)), uuid.uuid4().hex
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = Tokenizer.from_str(shared.value[0])
-        counts = PretokenCounts(own, shared.value[1], cache_size)
-        look_up, split, plain = counts.__getitem__, _SPLIT.findall, _PLAIN.fullmatch
+        look_up = worker_table(("count", run), lambda: PretokenTable(
+            lambda p: len(own.encode(p, add_special_tokens=False)),
+            shared.value[1], cache_size)).__getitem__
+        split = splitter(own)
         for batch in batches:
             n = []
             for text in batch.column("text").to_pylist():
                 if not text:
                     n.append(0)
-                elif plain(text) and not any(s in text for s in special):
-                    n.append(sum(map(look_up, split(text))))
+                elif (pieces := split(text)) is not None:
+                    n.append(sum(map(look_up, pieces)))
                 else:
                     n.append(len(own.encode(text, add_special_tokens=False)))
             yield pa.RecordBatch.from_arrays(
