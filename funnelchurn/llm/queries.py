@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelchurn.llm.jaccard_join import jaccard_components
+from funnelchurn.llm.lm_scoring import score_documents, train_network
 from funnelchurn.llm.packing import pack_documents
 from funnelchurn.llm.secret_scan import scan_secrets
 from funnelchurn.llm.source_mixing import mix_sources
 from funnelchurn.llm.token_counts import count_tokens
+from funnelchurn.llm.toxicity import score_toxicity, train_toxicity
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -61,3 +63,23 @@ def packed_token_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One pass over the corpus in which small sources weigh more than their size."""
     return mix_sources(_table(spark, tables_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from two thirds of the labels.
+
+    ``held_out`` marks the ids whose labels the model never sees.
+    """
+    docs = _table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    labels = _table(spark, tables_dir, "labels").where(~held_out).select(
+        "doc_id", F.col("toxic").alias("label"))
+    return score_toxicity(docs, train_toxicity(docs, labels)).select(
+        "doc_id", held_out.alias("held_out"), "score",
+        F.when(F.col("score") >= 0.7, 1).otherwise(0).alias("predicted"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-likelihood of every document under a network trained on the whole corpus."""
+    docs = _table(spark, tables_dir, "documents")
+    return score_documents(docs, train_network(docs))
