@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from funnelchurn.llm.jaccard_join import jaccard_components
 from funnelchurn.llm.lm_scoring import score_documents, train_network
 from funnelchurn.llm.packing import pack_documents
+from funnelchurn.llm.quality_rules import judge_quality
 from funnelchurn.llm.secret_scan import scan_secrets
 from funnelchurn.llm.source_mixing import mix_sources
 from funnelchurn.llm.token_counts import count_tokens
@@ -83,3 +84,8 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log-likelihood of every document under a network trained on the whole corpus."""
     docs = _table(spark, tables_dir, "documents")
     return score_documents(docs, train_network(docs))
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text statistics of every document and whether it passes the quality rules."""
+    return judge_quality(_table(spark, tables_dir, "documents"))

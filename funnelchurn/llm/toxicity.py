@@ -83,13 +83,14 @@ def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     pa.list_(pa.int32()))], ["label", "terms"])
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 8000, known_terms: int = 1024
-                   ) -> FactorizationMachine:
+def train_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 8000, known_terms: int = 1024,
+                   certainty: float = 5.0) -> FactorizationMachine:
     """Learn from ``labels(doc_id, label)`` (1 toxic, 0 not) and the texts of ``docs``.
 
     At most ``sample`` labelled rows are used, half of them toxic where there are enough, chosen by a
-    hash of their ids. The ``known_terms`` terms that tell the two apart best enter the model. Null
-    labels are left out; without any labels the model scores every text alike.
+    hash of their ids. Terms whose shares among toxic and other texts lie ``certainty`` standard
+    deviations apart enter the model, the ``known_terms`` most telling ones at most. Null labels are
+    left out; without any labels the model scores every text alike.
     """
     scratch = Scratch(docs.sparkSession)
     usable = labels.select("doc_id", F.col("label").cast("int").alias("label"))
@@ -103,8 +104,11 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 8000, known
     counts = found.select("label", F.explode("terms").alias("term")).groupBy("term").agg(
         F.sum("label").alias("bad"), F.sum(1 - F.col("label")).alias("good"))
     p, q = (F.col("bad") + 0.5) / (bad + 1.0), (F.col("good") + 0.5) / (good + 1.0)
+    pooled = (F.col("bad") + F.col("good") + 1) / (bad + good + 2.0)
+    deviations = F.abs(p - q) / F.sqrt(
+        pooled * (1 - pooled) * (1 / (bad + 1.0) + 1 / (good + 1.0)))
     telling = F.abs(p - q) * F.abs(F.log(p / q))
-    best = counts.where("bad + good >= 3").orderBy(telling.desc(), "term").limit(known_terms)
+    best = counts.where(deviations > certainty).orderBy(telling.desc(), "term").limit(known_terms)
     terms = np.array(sorted(r["term"] for r in best.select("term").collect()), np.int32)
     known = F.array(*(F.lit(int(t)) for t in terms)) if len(terms) else F.array().cast("array<int>")
     rows = found.select("label", F.array_intersect("terms", known).alias("terms")).collect()
