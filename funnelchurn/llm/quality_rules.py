@@ -70,13 +70,16 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
 
 def _features(stats: DataFrame) -> DataFrame:
-    """The counts as roughly symmetric numbers that don't depend on a text's length."""
+    """The counts as roughly symmetric numbers that don't depend on a text's length.
+
+    Repetition weighs little at first: a short text may well end with the line it began with.
+    """
     words, chars = F.greatest("n_words", F.lit(1)), F.greatest("word_chars", F.lit(1))
     return stats.withColumns({
         "word_length": 4 * F.log(chars / words),
         "symbols": F.log1p(100 * F.col("n_symbols") / chars),
-        "duplicate_lines": F.log1p(100 * F.col("n_dup_lines") / words),
-        "repeated_words": F.log1p(100 * F.col("n_repeat_words") / words),
+        "duplicate_lines": F.log1p(20 * F.col("n_dup_lines") / words),
+        "repeated_words": F.log1p(4 * F.col("n_repeat_words") / words),
         "capitals": F.log1p(100 * F.col("n_capitals") / chars)})
 
 
