@@ -8,6 +8,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelchurn.llm.decontamination import find_contamination
 from funnelchurn.llm.jaccard_join import jaccard_components
 from funnelchurn.llm.lm_scoring import score_documents, train_network
 from funnelchurn.llm.packing import pack_documents
@@ -89,3 +90,18 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text statistics of every document and whether it passes the quality rules."""
     return judge_quality(_table(spark, tables_dir, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark passages in every document; from 5% of its words on it counts as contaminated."""
+    found = find_contamination(_table(spark, tables_dir, "documents"),
+                               _table(spark, tables_dir, "benchmark"))
+    listed = F.array_sort(F.transform("items", lambda i: i.cast("string")))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(listed, ","), 256).alias("items_sha256"), contaminated())
+
+
+def contaminated():
+    """Whether a document has to go for the benchmark passages in it."""
+    return ((F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))).alias("contaminated")
