@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from funnelchurn.llm.arrays import sliding
 from funnelchurn.llm.scratch import Scratch
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -40,20 +41,13 @@ def _exact_words(text: str) -> Column:
 
 def _runs(words: Column, size: int) -> Column:
     """Hashes of all runs of ``size`` words; none if there are fewer words."""
-    return F.when(F.size(words) >= size, F.transform(
-        F.sequence(F.lit(1), F.size(words) - (size - 1)),
-        lambda i: F.xxhash64(F.slice(words, i, size)))).otherwise(F.array().cast("array<bigint>"))
+    return sliding(words, size, F.xxhash64)
 
 
 def winnow(words: Column, shortest: int) -> Column:
     """Fingerprints of a word sequence; two that share ``shortest`` words in a row share one."""
     size = (shortest + 1) // 2
-    window = shortest - size + 1
-    return F.transform(F.array(_runs(words, size)), lambda runs: F.when(
-        F.size(runs) >= window, F.array_distinct(F.transform(
-            F.sequence(F.lit(1), F.size(runs) - (window - 1)),
-            lambda i: F.array_min(F.slice(runs, i, window)))))
-        .otherwise(F.array().cast("array<bigint>")))[0]
+    return F.array_distinct(sliding(_runs(words, size), shortest - size + 1, F.least))
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13) -> DataFrame:
@@ -90,11 +84,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13)
 
     rows = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     hashed = rows.select("doc_id", "text_hash", _loose_words("text").alias("loose"))
-    none = F.array(F.lit(None).cast("long"))
+    one_null, empty = F.array(F.lit(None).cast("long")), F.array().cast("array<bigint>")
     marked = hashed.select(
         "doc_id", "text_hash", F.greatest(F.size("loose"), F.lit(0)).cast("long").alias("n_words"),
-        F.explode(F.concat(none, *(F.coalesce(winnow(F.col("loose"), size), none)
-                                   for size in kinds))).alias("print"))
+        F.explode(F.concat(one_null, *(F.coalesce(winnow(F.col("loose"), size), empty)
+                                       for size in kinds))).alias("print"))
     sized = scratch.table(
         marked.join(prints, "print", "left").groupBy("doc_id", "text_hash", "n_words").agg(
             F.sum(F.when(F.col("print").isNull(), 1).otherwise(0)).alias("copies"),

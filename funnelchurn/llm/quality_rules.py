@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from funnelchurn.llm.arrays import let, sliding
 from funnelchurn.llm.scratch import Scratch
 
 _SPACE = r"[ \t-\r]+"
@@ -21,30 +22,22 @@ FEATURES = ("word_length", "symbols", "duplicate_lines", "repeated_words", "capi
 _FLOOR, _FLOOR_ROWS = 0.3, 5.0
 
 
-def _let(value: Column, body) -> Column:
-    """``body(value)`` with ``value`` computed once."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _repeated_words(words: Column) -> Column:
     """Words inside windows of eight words that occur more than once in the text."""
-    hashes = F.transform(words, lambda w: F.xxhash64(w))
-    windows = _let(hashes, lambda h: F.transform(
-        F.sequence(F.lit(1), F.size(h) - (_WINDOW - 1)),
-        lambda i: F.xxhash64(F.slice(h, i, _WINDOW))))
+    windows = sliding(F.transform(words, lambda w: F.xxhash64(w)), _WINDOW, F.xxhash64)
 
     def covered(found: Column) -> Column:
         ranked = F.array_sort(F.transform(found, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-        twice = _let(ranked, lambda r: F.filter(r, lambda x, i: (
+        twice = let(ranked, lambda r: F.filter(r, lambda x, i: (
             x["h"] == F.get(r, i - 1)["h"]) | (x["h"] == F.get(r, i + 1)["h"])))
         starts = F.array_sort(F.transform(twice, lambda x: x["i"]))
-        return _let(starts, lambda s: F.aggregate(
+        return let(starts, lambda s: F.aggregate(
             F.transform(s, lambda x, i: F.least(
                 F.lit(_WINDOW), F.coalesce(F.get(s, i + 1) - x, F.lit(_WINDOW)))),
             F.lit(0), lambda a, b: a + b))
 
-    return F.when(F.size(words) < _WINDOW, 0).otherwise(_let(windows, lambda w: F.when(
-        F.size(F.array_distinct(w)) == F.size(w), 0).otherwise(covered(w)))).cast("long")
+    return let(windows, lambda w: F.when(
+        F.size(F.array_distinct(w)) == F.size(w), 0).otherwise(covered(w))).cast("long")
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
