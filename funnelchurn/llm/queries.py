@@ -15,6 +15,7 @@ from funnelchurn.llm.packing import pack_documents
 from funnelchurn.llm.quality_rules import judge_quality
 from funnelchurn.llm.secret_scan import scan_secrets
 from funnelchurn.llm.source_mixing import mix_sources
+from funnelchurn.llm.suffix_dedup import remove_repeated_passages
 from funnelchurn.llm.token_counts import count_tokens
 from funnelchurn.llm.toxicity import score_toxicity, train_toxicity
 
@@ -105,3 +106,11 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 def contaminated():
     """Whether a document has to go for the benchmark passages in it."""
     return ((F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))).alias("contaminated")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the 400-byte strings that stand elsewhere too."""
+    cut = remove_repeated_passages(_table(spark, tables_dir, "documents"))
+    return cut.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
