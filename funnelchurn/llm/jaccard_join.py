@@ -25,8 +25,6 @@ from funnelchurn.llm.scratch import Scratch
 
 #: Upper bounds of neighbouring size classes differ by this factor.
 _CLASS_GROWTH = 1.7
-#: Rounds in which each document is compared with one other before all remaining pairs are.
-_ROUNDS = 4
 #: Documents whose prefixes are sent to the JVM at once.
 _CHUNK = 1000
 
@@ -175,28 +173,27 @@ def jaccard_components(docs: DataFrame, words: int = 5, part: int = 80, whole: i
         & (F.col("r.text_hash") == F.col("c.text_hash"))).select("node", "text")
     sets = scratch.table(texts.mapInArrow(_sets(words), "node long, tokens array<long>"), "sets")
 
-    # Each document is compared with one other at a time, the one it shares most prefixes with among
-    # the leading members of its groups, so a large group of near copies never forms all its pairs.
-    # The first leaders are the documents with most company, which edits have touched least.
-    links, parts = None, None
+    # First each document is compared with one other, the one it shares most prefixes with among the
+    # leading members of its groups, so a large group of near copies never forms all its pairs. The
+    # leaders are the documents with most company, which edits have touched least.
     company = shared.groupBy("node").agg(F.sum("members").alias("company"))
-    for step in range(_ROUNDS):
-        mixed = scratch.table(_mixed(shared, parts), f"mixed-{step}")
-        rank = F.xxhash64("node", F.lit(step)) if step else -F.col("company")
-        ranked = mixed if step else mixed.join(company, "node")
-        first = ranked.groupBy("key").agg(
-            F.min(F.struct(rank.alias("rank"), "node", "component")).alias("f"))
-        near = mixed.join(first, "key").where("component != f.component").groupBy(
-            F.col("node").alias("b"), F.col("f.node").alias("a")).agg(F.count("*").alias("n"))
-        best = near.groupBy("b").agg(F.max(F.struct("n", "a")).alias("best"))
-        found = _linked(best.select("best.a", "b"), sets, part, whole)
-        links = scratch.table(found if links is None else links.union(found), f"links-{step}")
-        parts = scratch.table(connected_components(links, scratch, f"near-{step}"), f"parts-{step}")
-
-    # What is left are all pairs that agree under enough orders and lie in different components.
+    grouped = scratch.table(_mixed(shared, None), "grouped")
+    first = grouped.join(company, "node").groupBy("key").agg(F.min(F.struct(
+        (-F.col("company")).alias("rank"), F.col("node").alias("a"))).alias("f"))
+    near = grouped.join(first, "key").where("node != f.a").groupBy(
+        F.col("node").alias("b"), "f.a").agg(F.count("*").alias("n"))
+    best = near.groupBy("b").agg(F.max(F.struct("n", "a")).alias("best"))
+    links = scratch.table(_linked(best.select("best.a", "b"), sets, part, whole), "first-links")
+    parts = scratch.table(connected_components(links, scratch, "near"), "parts")
+
+    # What is left are the pairs that agree under enough orders, lie in different components and
+    # have few enough shingles of their own to be similar at all.
     mixed = scratch.table(_mixed(shared, parts), "mixed")
+    mixed = scratch.table(mixed.join(_common_shingles(mixed, sets), "node"), "sized-mixed")
+    most = F.least("x.common", "y.common")
     open_pairs = mixed.alias("x").join(mixed.alias("y"), "key").where(
-        "x.node < y.node and x.component != y.component").groupBy(
+        (F.col("x.node") < F.col("y.node")) & (F.col("x.component") != F.col("y.component"))
+        & (most * whole >= (F.col("x.size") + F.col("y.size") - most) * part)).groupBy(
         F.col("x.node").alias("a"), F.col("y.node").alias("b"),
         F.shiftright("x.need", 20).alias("size_class")).agg(
         F.count("*").alias("n"), F.max(F.greatest("x.need", "y.need")).alias("need")).where(
@@ -212,8 +209,8 @@ def jaccard_components(docs: DataFrame, words: int = 5, part: int = 80, whole: i
         "doc_id", F.col("size").alias("n_shingles"),
         F.when(F.col("component").isNull(), F.col("doc_id")).otherwise(F.col("least_id"))
         .alias("component_id")), "result")
-    scratch.drop("sized", "common", "shared", "sets", "links", "mixed", *(
-        f"{name}-{step}" for name in ("mixed", "links", "parts") for step in range(_ROUNDS)))
+    scratch.drop("sized", "common", "shared", "sets", "grouped", "first-links", "parts", "mixed",
+                 "sized-mixed", "links")
     return result
 
 
@@ -243,6 +240,16 @@ def _mixed(shared: DataFrame, parts: DataFrame | None) -> DataFrame:
         .where("low < high").select("key", "node", "need", "component").distinct()
 
 
+def _common_shingles(mixed: DataFrame, sets: DataFrame) -> DataFrame:
+    """For each node of ``mixed`` its number of shingles, and of those that another node has too."""
+    own = sets.join(mixed.select("node").distinct(), "node", "left_semi")
+    alone = own.select("node", F.explode("tokens").alias("token")).groupBy("token").agg(
+        F.min("node").alias("node"), F.max("node").alias("other")).where("node = other") \
+        .groupBy("node").agg(F.count("*").alias("alone"))
+    return own.select("node", F.size("tokens").alias("size")).join(alone, "node", "left").select(
+        "node", "size", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("common"))
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, part: int, whole: int) -> DataFrame:
     """Those of ``pairs(a, b)`` whose sets are similar enough."""
     both = pairs.join(sets.select(F.col("node").alias("a"), F.col("tokens").alias("ta")), "a") \
