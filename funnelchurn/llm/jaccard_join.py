@@ -3,8 +3,8 @@
 The join is exact. Shingles are ranked under many global orders; order ``j`` puts the ``j``-th of
 ``m`` random slices of all shingles first, and a document's prefix under it is what it has of that
 slice. Two similar sets of bounded size differ in at most ``d`` shingles, so their prefixes agree
-completely under at least ``m - d`` of the orders. Only documents that agree under that many orders
-are compared. A prefix of several shingles, unlike a single one, is not shared by documents that
+completely under at least ``m - d`` of the orders. Documents that don't agree with others under that
+many orders are left out before any comparison. A prefix of several shingles, unlike a single one, is not shared by documents that
 merely have a common passage or line, so common text makes no large groups.
 """
 
@@ -25,6 +25,8 @@ from funnelchurn.llm.scratch import Scratch
 
 #: Upper bounds of neighbouring size classes differ by this factor.
 _CLASS_GROWTH = 1.7
+#: Shingles and documents in one of the two blocks that are compared with each other at once.
+_BLOCK_SHINGLES, _BLOCK_SETS = 250_000, 1000
 #: Documents whose prefixes are sent to the JVM at once.
 _CHUNK = 1000
 
@@ -186,19 +188,15 @@ def jaccard_components(docs: DataFrame, words: int = 5, part: int = 80, whole: i
     links = scratch.table(_linked(best.select("best.a", "b"), sets, part, whole), "first-links")
     parts = scratch.table(connected_components(links, scratch, "near"), "parts")
 
-    # What is left are the pairs that agree under enough orders, lie in different components and
-    # have few enough shingles of their own to be similar at all.
+    # What is left are documents whose groups still hold several components. Groups with one leader
+    # hold much the same documents and become one; its members are compared in blocks of bounded size.
     mixed = scratch.table(_mixed(shared, parts), "mixed")
-    mixed = scratch.table(mixed.join(_common_shingles(mixed, sets), "node"), "sized-mixed")
-    most = F.least("x.common", "y.common")
-    open_pairs = mixed.alias("x").join(mixed.alias("y"), "key").where(
-        (F.col("x.node") < F.col("y.node")) & (F.col("x.component") != F.col("y.component"))
-        & (most * whole >= (F.col("x.size") + F.col("y.size") - most) * part)).groupBy(
-        F.col("x.node").alias("a"), F.col("y.node").alias("b"),
-        F.shiftright("x.need", 20).alias("size_class")).agg(
-        F.count("*").alias("n"), F.max(F.greatest("x.need", "y.need")).alias("need")).where(
-        F.col("n") >= F.col("need").bitwiseAND(0xFFFFF)).select("a", "b").distinct()
-    links = scratch.table(links.union(_linked(open_pairs, sets, part, whole)), "links")
+    leaders = mixed.join(company, "node").groupBy("key").agg(F.min(F.struct(
+        (-F.col("company")).alias("rank"), F.col("node").alias("leader"))).alias("f"))
+    groups = scratch.table(mixed.join(leaders, "key").select(
+        "f.leader", "node", "component").distinct(), "groups")
+    more = _block_links(groups, sets, part, whole)
+    links = scratch.table(links.union(more), "links")
     parts = connected_components(links, scratch, "all")
 
     labelled = sized.join(parts, "node", "left").withColumn(
@@ -210,7 +208,7 @@ def jaccard_components(docs: DataFrame, words: int = 5, part: int = 80, whole: i
         F.when(F.col("component").isNull(), F.col("doc_id")).otherwise(F.col("least_id"))
         .alias("component_id")), "result")
     scratch.drop("sized", "common", "shared", "sets", "grouped", "first-links", "parts", "mixed",
-                 "sized-mixed", "links")
+                 "groups", "links")
     return result
 
 
@@ -240,14 +238,49 @@ def _mixed(shared: DataFrame, parts: DataFrame | None) -> DataFrame:
         .where("low < high").select("key", "node", "need", "component").distinct()
 
 
-def _common_shingles(mixed: DataFrame, sets: DataFrame) -> DataFrame:
-    """For each node of ``mixed`` its number of shingles, and of those that another node has too."""
-    own = sets.join(mixed.select("node").distinct(), "node", "left_semi")
-    alone = own.select("node", F.explode("tokens").alias("token")).groupBy("token").agg(
-        F.min("node").alias("node"), F.max("node").alias("other")).where("node = other") \
-        .groupBy("node").agg(F.count("*").alias("alone"))
-    return own.select("node", F.size("tokens").alias("size")).join(alone, "node", "left").select(
-        "node", "size", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("common"))
+def _block_links(groups: DataFrame, sets: DataFrame, part: int, whole: int) -> DataFrame:
+    """Links between components within groups ``(leader, node, component)``.
+
+    A group is dealt into blocks of about ``_BLOCK_SHINGLES`` shingles or fewer, and each two blocks meet in a
+    task of their own. Of the links between two components one is returned.
+    """
+    sized = groups.join(sets.select("node", F.size("tokens").alias("size")), "node")
+    spread = sized.groupBy("leader").agg(
+        F.ceil(F.greatest(F.sum("size") / _BLOCK_SHINGLES, F.count("*") / _BLOCK_SETS))
+        .cast("int").alias("blocks"),
+        F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    dealt = groups.join(spread, "leader").select(
+        "leader", "node", "component", own.alias("own"),
+        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")).select(
+        "leader", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
+        "node", "component")
+
+    def compare(rows: pa.Table) -> pa.Table:
+        nodes, of = (rows.column(c).to_numpy() for c in ("node", "component"))
+        lists = rows.column("tokens").combine_chunks()
+        size = np.diff(lists.offsets.to_numpy())
+        _, token, count = np.unique(lists.flatten().to_numpy(), return_inverse=True,
+                                    return_counts=True)
+        owner = np.repeat(np.arange(len(nodes)), size)
+        shared = count[token] > 1
+        place = np.cumsum(count > 1) - 1
+        token, owner = place[token[shared]], owner[shared]
+        order = np.argsort(token, kind="stable")
+        token, owner = token[order], owner[order]
+        common = np.zeros((len(nodes), len(nodes)), np.float32)
+        for start in range(0, int(token[-1]) + 1 if len(token) else 0, 4096):
+            a, b = np.searchsorted(token, [start, start + 4096])
+            has = np.zeros((len(nodes), 4096), np.float32)
+            has[owner[a:b], token[a:b] - start] = 1
+            common += has @ has.T
+        similar = common * whole >= (size[:, None] + size - common) * part
+        a, b = np.nonzero(similar & (of[:, None] < of))
+        _, one = np.unique(np.stack([of[a], of[b]]), axis=1, return_index=True)
+        return pa.table({"a": pa.array(nodes[a[one]]), "b": pa.array(nodes[b[one]])})
+
+    return dealt.join(sets, "node").groupBy("leader", "i", "j").applyInArrow(
+        compare, "a long, b long").distinct()
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, part: int, whole: int) -> DataFrame:
