@@ -16,7 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from funnelchurn.llm.token_counts import PretokenTable, splitter, worker_table
+from funnelchurn.llm.token_counts import (
+    PretokenTable,
+    piece_encoder,
+    splitter,
+    worker_table,
+)
 
 
 class _Capacities:
@@ -97,13 +102,14 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = 2048,
         own = Tokenizer.from_str(definition.value)
         width = 2 if own.get_vocab_size() <= 1 << 16 else 4
 
-        def encode(text: str) -> bytes:
-            ids = own.encode(text, add_special_tokens=False).ids
+        piece_ids = piece_encoder(own)
+
+        def packed(ids: list[int]) -> bytes:
             return struct.pack(f"<{len(ids)}{'H' if width == 2 else 'I'}", *ids)
 
         split = splitter(own)
-        look_up = worker_table(("ids", job), lambda: PretokenTable(encode, {}, cache_size)) \
-            .__getitem__
+        look_up = worker_table(("ids", job), lambda: PretokenTable(
+            lambda p: packed(piece_ids(p)), {}, cache_size)).__getitem__
         pieces: list[tuple[object, int, bytes]] = []
         waiting = 0
         for batch in batches:
@@ -112,7 +118,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = 2048,
                 if not text:
                     continue
                 words = split(text)
-                ids = encode(text) if words is None else b"".join(map(look_up, words))
+                ids = b"".join(map(look_up, words)) if words is not None else packed(
+                    own.encode(text, add_special_tokens=False).ids)
                 step = length * width
                 for start in range(0, len(ids), step):
                     pieces.append((doc_id, start // width, ids[start:start + step]))

@@ -74,6 +74,18 @@ def worker_table(key: object, make: Callable[[], PretokenTable]) -> PretokenTabl
     return _worker_tables[key]
 
 
+def piece_encoder(tokenizer: Tokenizer) -> Callable[[str], list[int]]:
+    """A function that gives the token ids of one pre-token."""
+    merge = tokenizer.model.tokenize
+
+    def encode(piece: str) -> list[int]:
+        if piece.isascii() and piece.isprintable():  # bytes that stand for themselves, but spaces
+            return [token.id for token in merge(piece.replace(" ", "\u0120"))]
+        return tokenizer.encode(piece, add_special_tokens=False).ids
+
+    return encode
+
+
 def splitter(tokenizer: Tokenizer) -> Callable[[str], list[str] | None]:
     """A function that gives a text's pre-tokens, or None if only the tokenizer can split it."""
     special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
@@ -106,9 +118,9 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, table_size: int = 20_000,
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = Tokenizer.from_str(shared.value[0])
+        encode = piece_encoder(own)
         look_up = worker_table(("count", run), lambda: PretokenTable(
-            lambda p: len(own.encode(p, add_special_tokens=False)),
-            shared.value[1], cache_size)).__getitem__
+            lambda p: len(encode(p)), shared.value[1], cache_size)).__getitem__
         split = splitter(own)
         for batch in batches:
             n = []
