@@ -14,9 +14,14 @@ def col_of(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def stripped(c: Column | str) -> Column:
+    """Text without surrounding white space (spaces, tabs and line breaks)."""
+    return F.trim(col_of(c), F.lit(" \t\n\r\x0b\x0c"))
+
+
 def trim_to_null(c: Column | str) -> Column:
     """Trim surrounding white space; empty text becomes null."""
-    t = F.trim(col_of(c))
+    t = stripped(c)
     return F.when(t != "", t)
 
 
@@ -28,7 +33,7 @@ def trim_lower_to_null(c: Column | str) -> Column:
 def is_blank(c: Column | str) -> Column:
     """True for null, empty or white-space-only text."""
     c = col_of(c)
-    return c.isNull() | (F.trim(c) == "")
+    return c.isNull() | (stripped(c) == "")
 
 
 def parse_plain_number(c: Column | str) -> Column:
@@ -36,7 +41,7 @@ def parse_plain_number(c: Column | str) -> Column:
 
     A pattern guard comes first because ``try_cast`` also accepts forms such as ``1d``.
     """
-    t = F.trim(col_of(c))
+    t = stripped(c)
     return F.when(t.rlike(PLAIN_NUMBER), t.try_cast("double"))
 
 

@@ -99,16 +99,13 @@ def category_levels(df: DataFrame, columns: Sequence[str] | None = None) -> Data
 
 def dummy_encoding(df: DataFrame, levels: DataFrame, key: str = "customerID") -> DataFrame:
     """Long indicator form: per (row, predictor, non-baseline level) the value 1.0 or 0.0; null
-    when the row's value is null. Baseline is level_index 0. The level table is bounded by the
-    number of distinct values of the predictors and is broadcast after a size check."""
-    from funnelchurn.session import bounded_broadcast
-
+    when the row's value is null. Baseline is level_index 0. The level table has one
+    row for each distinct value of the predictors."""
     columns = sorted({r[0] for r in levels.select("column_name").distinct().collect()})
     columns = [c for c in columns if c in df.columns]
     long = df.select(key, *columns).unpivot([key], columns, "predictor", "value_text")
     non_base = (levels.where(F.col("level_index") > 0)
                       .select(F.col("column_name").alias("predictor"), "level"))
-    non_base = bounded_broadcast(non_base, 100_000)
     j = long.join(non_base, "predictor")
     return j.select(key, "predictor", "level",
                     F.when(F.col("value_text").isNull(), F.lit(None).cast("double"))

@@ -15,6 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -175,7 +176,8 @@ def logistic_regression(spark: SparkSession, view: DataFrame, outcome: str,
     Each predictor is indicator-coded with its first level (lower-cased text, then text) as
     baseline. Returns term, estimate, standard error, z, two-sided p and a status: 'ok',
     'constant_response' (every case has the same outcome; no estimates), 'separated' (the
-    term's level has a single outcome, so its estimate diverges) or 'failed'.
+    term's level has a single outcome, so its estimate diverges) or 'aliased' (earlier terms
+    already determine this one, so it has no estimate of its own).
     """
     cases = view.select(outcome, *predictors).dropna()
     cells = cases.groupBy(*predictors).agg(
@@ -206,27 +208,38 @@ def logistic_regression(spark: SparkSession, view: DataFrame, outcome: str,
         for i, (lv, _, _) in enumerate(level_rows[p][1:]):
             ind_cols.append((F.col(p) == F.lit(lv)).cast("double").alias(f"_x{len(names)}"))
             names.append(f"{p}={lv}")
+    if not names:
+        p = y1 / n
+        estimate, error = math.log(p / (1 - p)), 1 / math.sqrt(n * p * (1 - p))
+        z = estimate / error
+        return spark.createDataFrame(
+            [(terms[0], estimate, error, z, 2 * dist.normal_sf(abs(z)), "ok")], schema)
     wide = cells.select("_y1", "_n", *ind_cols)
     xs = [f"_x{i}" for i in range(len(names))]
+    kept = _independent(VectorAssembler(inputCols=xs, outputCol="_all").transform(wide), "_all")
     pos = wide.select(*xs, F.lit(1.0).alias("_label"), F.col("_y1").alias("_w"))
     neg = wide.select(*xs, F.lit(0.0).alias("_label"), (F.col("_n") - F.col("_y1")).alias("_w"))
-    long = pos.unionByName(neg).where(F.col("_w") > 0)
-    if xs:
-        long = VectorAssembler(inputCols=xs, outputCol="_features").transform(long)
-    else:
-        long = long.withColumn("_features", F.array().cast("array<double>"))
-    glr = GeneralizedLinearRegression(family="binomial", link="logit", featuresCol="_features",
-                                      labelCol="_label", weightCol="_w", maxIter=max_iter,
-                                      tol=tol, regParam=0.0)
-    try:
-        model = glr.fit(long)
-        s = model.summary
-        coef = [float(model.intercept)] + [float(v) for v in model.coefficients]
-        se, zs, ps = list(s.coefficientStandardErrors), list(s.tValues), list(s.pValues)
-        # The summary lists the intercept last.
-        se, zs, ps = [se[-1]] + se[:-1], [zs[-1]] + zs[:-1], [ps[-1]] + ps[:-1]
-        rows = [(t, coef[i], float(se[i]), float(zs[i]), float(ps[i]),
-                 "separated" if t in separated else "ok") for i, t in enumerate(terms)]
-    except Exception:
-        rows = [(t, None, None, None, None, "failed") for t in terms]
+    long = VectorAssembler(inputCols=[xs[i] for i in kept], outputCol="_features").transform(
+        pos.unionByName(neg).where(F.col("_w") > 0))
+    model = GeneralizedLinearRegression(
+        family="binomial", link="logit", featuresCol="_features", labelCol="_label",
+        weightCol="_w", maxIter=max_iter, tol=tol, regParam=0.0).fit(long)
+    s = model.summary
+    # The summary lists the intercept last.
+    fitted = list(zip([*model.coefficients, model.intercept], s.coefficientStandardErrors,
+                      s.tValues, s.pValues))
+    by_term = dict(zip([*(names[i] for i in kept), terms[0]], fitted))
+    rows = [(t, *map(float, by_term[t]), "separated" if t in separated else "ok")
+            if t in by_term else (t, None, None, None, None, "aliased") for t in terms]
     return spark.createDataFrame(rows, schema)
+
+
+def _independent(cells: DataFrame, features: str) -> list[int]:
+    """Columns that aren't a linear combination of a constant and the columns before them."""
+    r = Correlation.corr(cells, features).first()[0].toArray()
+    kept: list[int] = []
+    for i in range(len(r)):
+        on = r[np.ix_(kept, kept)]
+        if 1.0 - r[i, kept] @ np.linalg.solve(on, r[kept, i]) > 1e-8:
+            kept.append(i)
+    return kept

@@ -14,10 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from funnelchurn.functions.expressions import percent_label
+from funnelchurn.functions.expressions import percent_label, stripped
 from funnelchurn.operators.quantiles import (exact_quantiles, ranked_counts, value_counts,
                                              values_at_positions)
-from funnelchurn.session import bounded_broadcast
 
 ALL = "All"
 
@@ -74,7 +73,7 @@ def missing_cell_count(df: DataFrame, text_markers: bool = False) -> Column:
         c = F.col(f.name)
         cond = c.isNull()
         if text_markers and isinstance(f.dataType, T.StringType):
-            cond = cond | (F.trim(c) == "") | (F.trim(c) == "NA")
+            cond = cond | (stripped(c) == "") | (c == "NA")
         terms.append(F.count_if(cond))
     total = terms[0]
     for t in terms[1:]:
@@ -160,7 +159,7 @@ def tukey_stats(df: DataFrame, value: str, by: str) -> DataFrame:
     fences = (hinges.withColumn("lower_fence", F.col("lower_hinge") - 1.5 * spread)
                     .withColumn("upper_fence", F.col("upper_hinge") + 1.5 * spread))
     v = F.col(value).cast("double")
-    j = counts.join(bounded_broadcast(fences, 100_000), by)
+    j = counts.join(fences, by)
     ends = j.groupBy(by).agg(
         F.min(F.when(v >= F.col("lower_fence"), v)).alias("lower_whisker"),
         F.max(F.when(v <= F.col("upper_fence"), v)).alias("upper_whisker"),
@@ -178,9 +177,9 @@ def boxplot_stats(df: DataFrame, value: str, by: str) -> DataFrame:
 
 def boxplot_outliers(df: DataFrame, value: str, by: str, key: str) -> DataFrame:
     """Rows whose value lies outside their group's fences. The fence table has one row per
-    group and is broadcast after a size check."""
+    group."""
     fences = tukey_stats(df, value, by).select(by, "lower_fence", "upper_fence")
-    j = df.where(F.col(value).isNotNull()).join(bounded_broadcast(fences, 100_000), by)
+    j = df.where(F.col(value).isNotNull()).join(fences, by)
     v = F.col(value)
     return j.where((v < F.col("lower_fence")) | (v > F.col("upper_fence"))).select(
         key, F.col(by).alias("churn"), value)

@@ -15,8 +15,6 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelchurn.session import bounded_broadcast
-
 # Hex digits of the hash prefix used as the bucket: 16^4 = 65,536 buckets.
 BUCKET_HEX_DIGITS = 4
 
@@ -39,8 +37,6 @@ def hash_rank(df: DataFrame, key: str, strata: list[str], seed: int | str, salt:
     offsets = (sizes.withColumn("_offset", F.sum("_bn").over(running) - F.col("_bn"))
                     .withColumn(size_col, F.sum("_bn").over(Window.partitionBy(*strata)))
                     .drop("_bn"))
-    # At most (strata values x 65,536) rows; broadcast only when that bound holds.
-    offsets = bounded_broadcast(offsets, 2_000_000)
     within = Window.partitionBy(*strata, "_bucket").orderBy("_h", key)
     j = keyed.join(offsets, [*strata, "_bucket"])
     return (j.withColumn(rank_col, F.col("_offset") + F.row_number().over(within))

@@ -1,11 +1,10 @@
-"""Session-level helpers: where jobs write, and size checks before broadcasting."""
+"""Session-level helpers: where jobs write."""
 
 from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -43,17 +42,6 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return posixpath.join(checkpoint_root(spark), "funnelchurn", *parts)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only when it provably holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. Beyond the bound the frame is returned
-    unchanged, so the planner falls back to a shuffled join (and AQE may still convert it at
-    run time from measured shuffle sizes).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def table_fingerprint(tables_dir: str, *params: object) -> str:
     """A short stable name for outputs derived from one input folder and parameter set."""
     import hashlib

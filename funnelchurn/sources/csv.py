@@ -10,16 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from funnelchurn.functions.expressions import PLAIN_NUMBER
+from funnelchurn.functions.expressions import PLAIN_NUMBER, stripped
 
 INTEGER = r"^[+-]?[0-9]+$"
+IDENTIFIER = r"^[+-]?0[0-9]+$"
 BOOLEAN_TEXT = ["TRUE", "FALSE", "true", "false", "True", "False"]
 
 
 def _normalized(raw: DataFrame, na_values: Sequence[str]) -> DataFrame:
     out = []
     for c in raw.columns:
-        t = F.trim(F.col(f"`{c}`"))
+        t = stripped(F.col(f"`{c}`"))
         out.append(F.when((t == "") | t.isin(list(na_values)), F.lit(None)).otherwise(t).alias(c))
     return raw.select(*out)
 
@@ -39,18 +40,21 @@ def _typed(col: str, dtype: T.DataType):
 
 def infer_types(df: DataFrame) -> dict[str, T.DataType]:
     """One aggregate over all columns: a column is integer, double or boolean when every
-    non-null value has that form, else text."""
+    non-null value has that form, else text. Digits that a number wouldn't keep, such as leading
+    zeros or more than fit 64 bits, make a column text: it holds identifiers."""
     aggs = []
     for i, c in enumerate(df.columns):
         col = F.col(f"`{c}`")
-        aggs += [F.count(col).alias(f"n{i}"), F.count_if(col.rlike(INTEGER)).alias(f"i{i}"),
+        aggs += [F.count(col).alias(f"n{i}"), F.count_if(col.rlike(INTEGER) & col.try_cast("bigint").isNotNull()).alias(f"i{i}"),
+                 F.count_if(col.rlike(IDENTIFIER) | (
+                     col.rlike(INTEGER) & col.try_cast("bigint").isNull())).alias(f"k{i}"),
                  F.count_if(col.rlike(PLAIN_NUMBER)).alias(f"d{i}"),
                  F.count_if(col.isin(BOOLEAN_TEXT)).alias(f"b{i}")]
     r = df.agg(*aggs).first()
     types: dict[str, T.DataType] = {}
     for i, c in enumerate(df.columns):
         n = r[f"n{i}"]
-        if n == 0:
+        if n == 0 or r[f"k{i}"]:
             types[c] = T.StringType()
         elif r[f"i{i}"] == n:
             types[c] = T.LongType()
