@@ -1,8 +1,7 @@
 """Tests of association and the conversion regression.
 
 Every test starts from counts that one Spark aggregation produces; the count tables are bounded by
-the number of levels, not by rows. Monte Carlo replicates are drawn on the executors, one Arrow
-batch of replicate ids at a time, and the regression is fitted on aggregated cells with weights,
+the number of levels, not by rows. Monte Carlo replicates are drawn on the executors, and the regression is fitted on aggregated cells with weights,
 which has the same likelihood as the row-level fit.
 """
 
@@ -20,11 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelchurn.functions import distributions as dist
+from funnelchurn.functions.random_tables import log_factorial, table_scores
 from funnelchurn.operators.funnel import attribute_levels
 from funnelchurn.operators.leads import DEAL_ATTRIBUTES
 from funnelchurn.session import checkpoint_root
 
 _ALMOST_ONE = 1.0 + 64 * np.finfo(float).eps
+#: Replicates drawn together, from one seed.
+_TABLES_PER_DRAW = 250
 
 
 def contingency_tables(view: DataFrame, row: str = "origin",
@@ -58,50 +60,44 @@ def _tables(cells: DataFrame, row: str) -> dict[str, np.ndarray]:
     return out
 
 
-def _log_factorial_sum(m: np.ndarray) -> float:
-    return float(sum(math.lgamma(int(v) + 1) for v in m.ravel()))
+def _with_empty(tables: dict[str, np.ndarray], attributes: Sequence[str]) -> dict[str, np.ndarray]:
+    """``tables``, with an empty one for each attribute that has no complete case."""
+    return {a: np.zeros((0, 0), np.int64) for a in attributes} | tables
 
 
 def fisher_monte_carlo(spark: SparkSession, cells: DataFrame, row: str = "origin",
-                       replicates: int = 2000, seed: int = 123) -> DataFrame:
+                       replicates: int = 2000, seed: int = 123, attributes: Sequence[str] = ()
+                       ) -> DataFrame:
     """Monte Carlo Fisher test per attribute: T = -sum(ln n_ij!) and
     p = (1 + #{replicates with T_b <= T_obs}) / (B + 1), the replicates drawn uniformly among
-    tables with the observed margins (row by row, multivariate hypergeometric)."""
-    tables = _tables(cells, row)
+    tables with the observed margins. Each of ``attributes`` has a row, even without any case."""
+    tables = _with_empty(_tables(cells, row), attributes)
     names = sorted(tables)
     meta = {}
     for i, a in enumerate(names):
         m = tables[a]
         m = m[m.sum(axis=1) > 0][:, m.sum(axis=0) > 0]
-        meta[i] = (m.sum(axis=1), m.sum(axis=0), -_log_factorial_sum(m), m.shape)
+        meta[i] = (m.sum(axis=1), m.sum(axis=0), -float(log_factorial(m).sum()), m.shape)
     ok = [i for i, (_, _, _, shape) in meta.items() if shape[0] >= 2 and shape[1] >= 2]
     bc = spark.sparkContext.broadcast({i: meta[i] for i in ok})
+    draws = -(-replicates // _TABLES_PER_DRAW)
 
     def draw(batches):
         info = bc.value
         for pdf in batches:
             hits = []
-            for rid in pdf["id"].to_numpy():
-                a, b = divmod(int(rid), replicates)
+            for one in pdf["id"].to_numpy():
+                a, b = divmod(int(one), draws)
                 row_tot, col_tot, t_obs, _ = info[ok[a]]
-                rng = np.random.default_rng([seed, ok[a], b])
-                remaining = col_tot.copy()
-                total = 0.0
-                for r in row_tot[:-1]:
-                    x = rng.multivariate_hypergeometric(remaining, int(r))
-                    remaining = remaining - x
-                    total += sum(math.lgamma(int(v) + 1) for v in x)
-                total += sum(math.lgamma(int(v) + 1) for v in remaining)
-                hits.append((ok[a], -total <= t_obs / _ALMOST_ONE))
-            yield pd.DataFrame(hits, columns=["attr", "hit"])
-
-    n_tasks = max(1, len(ok) * replicates)
-    parts = max(spark.sparkContext.defaultParallelism, min(64, n_tasks // 250 or 1))
-    reps = spark.range(0, len(ok) * replicates, numPartitions=parts)
+                size = min(_TABLES_PER_DRAW, replicates - b * _TABLES_PER_DRAW)
+                scores = table_scores(np.random.default_rng([seed, ok[a], b]), row_tot, col_tot, size)
+                hits.append((ok[a], int((-scores <= t_obs / _ALMOST_ONE).sum())))
+            yield pd.DataFrame(hits, columns=["attr", "hits"])
+
     counts = {}
     if ok:
-        res = reps.mapInPandas(draw, "attr int, hit boolean").groupBy("attr").agg(
-            F.count_if("hit").alias("hits"))
+        res = spark.range(0, len(ok) * draws, numPartitions=len(ok) * draws).mapInPandas(
+            draw, "attr int, hits long").groupBy("attr").agg(F.sum("hits").alias("hits"))
         counts = {r.attr: r.hits for r in res.collect()}
     out = []
     for i, a in enumerate(names):
@@ -117,10 +113,12 @@ def fisher_monte_carlo(spark: SparkSession, cells: DataFrame, row: str = "origin
              "status string")
 
 
-def chi_square_tests(spark: SparkSession, cells: DataFrame, row: str = "origin") -> DataFrame:
-    """Pearson chi-square test of independence per attribute, no continuity correction."""
+def chi_square_tests(spark: SparkSession, cells: DataFrame, row: str = "origin",
+                     attributes: Sequence[str] = ()) -> DataFrame:
+    """Pearson chi-square test of independence per attribute, no continuity correction. Each of
+    ``attributes`` has a row, even without any case."""
     out = []
-    for a, m in sorted(_tables(cells, row).items()):
+    for a, m in sorted(_with_empty(_tables(cells, row), attributes).items()):
         m = m[m.sum(axis=1) > 0][:, m.sum(axis=0) > 0].astype(float)
         n = int(m.sum())
         if m.shape[0] < 2 or m.shape[1] < 2:
