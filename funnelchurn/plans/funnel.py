@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from funnelchurn.operators import funnel as fn
 from funnelchurn.operators import leads as ld
+from funnelchurn.session import table_fingerprint, work_path
+from funnelchurn.sources import snapshot
 from funnelchurn.sources.tables import read_table
 
 
@@ -102,8 +104,23 @@ def lead_ingest_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current_leads(spark, tables_dir)
 
 
+def upsert_deals(spark: SparkSession, versions: DataFrame, root: str) -> DataFrame:
+    """Merge deal versions into the current deal table kept below ``root``; return that table.
+
+    A deal's version replaces the kept one only if it is newer, so repeated, late or reordered
+    batches leave the same table. Each merge is published as a new version of the whole table. One
+    merge runs at a time.
+    """
+    if snapshot.latest_version_path(spark, root, "current_deals"):
+        versions = snapshot.read_published(spark, root, "current_deals").unionByName(
+            versions.select(*ld.DEAL_COLUMNS))
+    return snapshot.publish_and_reload(ld.latest_version(versions), root, "current_deals")
+
+
 def deal_versions_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return current_deals(spark, tables_dir)
+    """Merge the folder's deal versions into the current deal table kept for that folder."""
+    return upsert_deals(spark, read_table(spark, tables_dir, "closed_deals"),
+                        work_path(spark, "deals", table_fingerprint(tables_dir)))
 
 
 def approx_distinct_leads_by_page(spark: SparkSession, tables_dir: str, rsd: float = 0.01
@@ -148,13 +165,14 @@ def origin_attribute_independence_tests(spark: SparkSession, tables_dir: str) ->
     from funnelchurn.operators.inference import fisher_monte_carlo
 
     return fisher_monte_carlo(spark, attribute_contingency_tables(spark, tables_dir),
-                              replicates=2000, seed=123)
+                              replicates=2000, seed=123, attributes=ld.DEAL_ATTRIBUTES)
 
 
 def origin_attribute_chi_square(spark: SparkSession, tables_dir: str) -> DataFrame:
     from funnelchurn.operators.inference import chi_square_tests
 
-    return chi_square_tests(spark, attribute_contingency_tables(spark, tables_dir))
+    return chi_square_tests(spark, attribute_contingency_tables(spark, tables_dir),
+                            attributes=ld.DEAL_ATTRIBUTES)
 
 
 # Yes/no seller flags tested against conversion.
@@ -194,24 +212,23 @@ def conversion_logistic_model(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def lead_funnel_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole funnel job. Publishes the keyed lead table, the current deal table, deals matching
-    no lead (quarantine), the funnel summary, conversion by origin and by attribute, the
+    no lead (quarantine), the leads joined to their deals, the funnel summary, conversion by origin and by attribute, the
     independence tests and the regression table; each output is a new committed version, so a
     rerun replaces them atomically. Returns the published funnel summary."""
     from funnelchurn.operators.inference import (contingency_tables, fisher_monte_carlo,
                                                  logistic_regression)
-    from funnelchurn.session import table_fingerprint, work_path
-    from funnelchurn.sources import snapshot
 
     root = work_path(spark, "funnel_report", table_fingerprint(tables_dir))
     leads = snapshot.publish_and_reload(current_leads(spark, tables_dir), root, "leads")
     deals = snapshot.publish_and_reload(current_deals(spark, tables_dir), root, "deals")
     snapshot.publish_table(ld.orphan_deals(deals, leads), root, "orphan_deals")
-    view = ld.lead_deal_join(leads, deals)
+    view = snapshot.publish_and_reload(ld.lead_deal_join(leads, deals), root, "lead_deals")
     summary = snapshot.publish_and_reload(fn.funnel_summary(view), root, "funnel_summary")
     snapshot.publish_table(fn.conversion_by_origin(view), root, "conversion_by_origin")
     snapshot.publish_table(fn.conversion_by_attribute(view), root, "conversion_by_attribute")
     cells = snapshot.publish_and_reload(contingency_tables(view), root, "contingency_tables")
-    snapshot.publish_table(fisher_monte_carlo(spark, cells), root, "independence_tests")
+    snapshot.publish_table(fisher_monte_carlo(spark, cells, attributes=ld.DEAL_ATTRIBUTES), root,
+                           "independence_tests")
     snapshot.publish_table(
         logistic_regression(spark, regression_view(view), "converted", REGRESSION_PREDICTORS),
         root, "conversion_regression")

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from funnelchurn.operators import workbooks as wb
 from funnelchurn.session import table_fingerprint, work_path
 from funnelchurn.sources import snapshot
 from funnelchurn.sources.tables import read_table
+from funnelchurn.sources.workbook import workbook_scan
 
 
 def loaded_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -28,6 +32,17 @@ def workbook_rows_load_job(spark: SparkSession, rows: DataFrame, root: str) -> D
     return out.select("row_id", "workbook", "sheet_row", "status", "exported_on", "loaded_at")
 
 
+def exported_workbook_rows(spark: SparkSession, folder: str, exported_on: date,
+                           loaded_at: datetime) -> DataFrame:
+    """Rows of the first sheets of a folder's ``.xlsx`` files, as one load for
+    ``workbook_rows_load_job``. ``row_id`` is a hash of workbook, sheet row and load time."""
+    cells = workbook_scan(spark, folder, StructType([StructField("Status", StringType())]))
+    return cells.select(
+        F.xxhash64("workbook", "sheet_row", F.lit(loaded_at)).alias("row_id"), "workbook",
+        "sheet_row", "Status", F.lit(exported_on).alias("exported_on"),
+        F.lit(loaded_at).alias("loaded_at"))
+
+
 def workbook_rows_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = work_path(spark, "workbooks", table_fingerprint(tables_dir))
     return workbook_rows_load_job(spark, loaded_rows(spark, tables_dir), root)

@@ -7,7 +7,9 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from funnelchurn.sources.csv import csv_scan
 from funnelchurn.sources.schemas import SCHEMAS
+from funnelchurn.sources.snapshot import exists
 
 
 def _nullable(schema: T.StructType) -> T.StructType:
@@ -17,9 +19,16 @@ def _nullable(schema: T.StructType) -> T.StructType:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read ``<tables_dir>/<name>.parquet`` with the declared schema of ``name``."""
+    """Read ``<tables_dir>/<name>.parquet`` with the declared schema of ``name``.
+
+    A folder without that file may hold ``<name>.csv`` instead, a file or folder of files with a
+    header row; blank and ``NA`` fields are null.
+    """
     path = posixpath.join(tables_dir, f"{name}.parquet")
+    text = posixpath.join(tables_dir, f"{name}.csv")
     schema = SCHEMAS.get(name)
+    if not exists(spark, path) and exists(spark, text):
+        return csv_scan(spark, text, schema)
     reader = spark.read
     if schema is not None:
         reader = reader.schema(_nullable(schema))

@@ -14,7 +14,7 @@ import zipfile
 from xml.etree import ElementTree
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -74,6 +74,25 @@ def first_sheet_cells(data: bytes) -> list[tuple[int, list[str | None]]]:
     return out
 
 
+def _typed(field: T.StructField) -> Column:
+    """A cell's text as the field's type. Workbooks store days as numbers counted from
+    1899-12-30, with the time of day as fraction, and whole numbers sometimes as ``3.0``."""
+    text = F.col(field.name)
+    number = text.try_cast("double")
+    if isinstance(field.dataType, (T.DateType, T.TimestampType, T.TimestampNTZType)):
+        seconds = F.round((number - 25569) * 86400).cast("bigint")
+        stamp = F.timestamp_seconds(seconds)
+        if isinstance(field.dataType, T.DateType):
+            day = F.date_from_unix_date(F.floor(seconds / 86400).cast("int"))
+            return F.when(number.isNotNull(), day).otherwise(text.try_cast("date"))
+        return F.when(number.isNotNull(), stamp.cast(field.dataType)).otherwise(
+            text.try_cast(field.dataType))
+    if isinstance(field.dataType, (T.IntegerType, T.LongType, T.ShortType)):
+        whole = F.when(number == F.floor(number), number.try_cast(field.dataType))
+        return F.coalesce(text.try_cast(field.dataType), whole)
+    return text if isinstance(field.dataType, T.StringType) else text.try_cast(field.dataType)
+
+
 def workbook_scan(spark: SparkSession, path_glob: str, schema: T.StructType,
                   path_col: str = "workbook", row_col: str = "sheet_row") -> DataFrame:
     """One row per data row of each workbook's first sheet. Columns named in ``schema`` are
@@ -86,8 +105,8 @@ def workbook_scan(spark: SparkSession, path_glob: str, schema: T.StructType,
 
     def parse(batches):
         for pdf in batches:
-            records = []
             for path, content in zip(pdf["path"], pdf["content"]):
+                records = []
                 rows = first_sheet_cells(bytes(content))
                 if not rows:
                     continue
@@ -99,11 +118,9 @@ def workbook_scan(spark: SparkSession, path_glob: str, schema: T.StructType,
                         i = pos.get(n)
                         rec.append(vals[i] if i is not None and i < len(vals) else None)
                     records.append(rec)
-            yield pd.DataFrame(records, columns=[path_col, row_col, *names])
+                yield pd.DataFrame(records, columns=[path_col, row_col, *names])
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path_glob)
     parsed = files.select("path", "content").mapInPandas(parse, text_schema)
     return parsed.select(path_col, row_col,
-                         *[F.col(f.name).try_cast(f.dataType).alias(f.name)
-                           if not isinstance(f.dataType, T.StringType) else F.col(f.name)
-                           for f in schema.fields])
+                         *[_typed(f).alias(f.name) for f in schema.fields])

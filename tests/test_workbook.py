@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 import zipfile
+from datetime import date, datetime, timezone
 
 from pyspark.sql import types as T
 
+from funnelchurn.plans.workbooks import exported_workbook_rows, workbook_rows_load_job
 from funnelchurn.sources.workbook import workbook_scan
 
 _CT = ('<?xml version="1.0" encoding="UTF-8"?><Types xmlns="http://schemas.openxmlformats.org/'
@@ -38,13 +40,13 @@ FIRST = _sheet('<row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="s"><v>1</v><
 SECOND = _sheet('<row r="1"><c r="A1" t="inlineStr"><is><t>ignored</t></is></c></row>')
 
 
-def _write(path: str) -> None:
+def _write(path: str, first: str = FIRST) -> None:
     with zipfile.ZipFile(path, "w") as z:
         z.writestr("[Content_Types].xml", _CT)
         z.writestr("xl/workbook.xml", _WB)
         z.writestr("xl/_rels/workbook.xml.rels", _RELS)
         z.writestr("xl/sharedStrings.xml", _SST)
-        z.writestr("xl/worksheets/sheet1.xml", FIRST)
+        z.writestr("xl/worksheets/sheet1.xml", first)
         z.writestr("xl/worksheets/sheet2.xml", SECOND)
 
 
@@ -57,3 +59,24 @@ def test_reads_first_sheet_of_each_file(spark, scratch_dir):
     assert len(rows) == 8
     one = sorted((r.sheet_row, r.Status, r.Amount) for r in rows if r.workbook.endswith("one.xlsx"))
     assert one == [(2, "Lead", 10.5), (3, None, 3.0), (4, "Lost", None), (6, "Won", 7.0)]
+
+
+def test_numbers_become_days_and_whole_numbers(spark, scratch_dir):
+    _write(os.path.join(scratch_dir, "one.xlsx"), FIRST.replace("10.5", "45292").replace(
+        "<c r=\"B3\"><v>3</v>", "<c r=\"B3\"><v>3.0</v>"))
+    as_type = {t.simpleString(): [r.Amount for r in workbook_scan(
+        spark, scratch_dir, T.StructType([T.StructField("Amount", t)])).orderBy("sheet_row").collect()]
+        for t in (T.DateType(), T.IntegerType())}
+    assert as_type["date"][0] == date(2024, 1, 1)
+    assert as_type["int"] == [45292, 3, None, 7]
+
+
+def test_load_job_reads_files_and_replaces_an_earlier_load(spark, scratch_dir):
+    folder, root = os.path.join(scratch_dir, "files"), os.path.join(scratch_dir, "tables")
+    os.mkdir(folder)
+    _write(os.path.join(folder, "one.xlsx"))
+    loads = [exported_workbook_rows(spark, folder, date(2024, 1, day),
+                                    datetime(2024, 1, day, tzinfo=timezone.utc)) for day in (5, 6)]
+    rows = workbook_rows_load_job(spark, loads[0].union(loads[1]), root).collect()
+    assert sorted((r.sheet_row, r.status, r.exported_on.day) for r in rows) == [
+        (2, "Lead", 6), (3, None, 6), (4, "Lost", 6), (6, "Won", 6)]
