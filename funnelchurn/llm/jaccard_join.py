@@ -189,12 +189,17 @@ def jaccard_components(docs: DataFrame, words: int = 5, part: int = 80, whole: i
     parts = scratch.table(connected_components(links, scratch, "near"), "parts")
 
     # What is left are documents whose groups still hold several components. Groups with one leader
-    # hold much the same documents and become one; its members are compared in blocks of bounded size.
+    # hold much the same documents and become one, and so do those whose leader follows another one,
+    # so that few documents stand in several groups. Members are compared in blocks of bounded size.
     mixed = scratch.table(_mixed(shared, parts), "mixed")
     leaders = mixed.join(company, "node").groupBy("key").agg(F.min(F.struct(
         (-F.col("company")).alias("rank"), F.col("node").alias("leader"))).alias("f"))
-    groups = scratch.table(mixed.join(leaders, "key").select(
-        "f.leader", "node", "component").distinct(), "groups")
+    led = scratch.table(mixed.join(leaders, "key").select(
+        "f.*", "node", "component").distinct(), "led")
+    followed = led.groupBy(F.col("node").alias("leader")).agg(
+        F.min(F.struct("rank", "leader")).alias("top"))
+    groups = scratch.table(led.join(followed, "leader").select(
+        F.col("top.leader").alias("leader"), "node", "component").distinct(), "groups")
     more = _block_links(groups, sets, part, whole)
     links = scratch.table(links.union(more), "links")
     parts = connected_components(links, scratch, "all")
@@ -208,7 +213,7 @@ def jaccard_components(docs: DataFrame, words: int = 5, part: int = 80, whole: i
         F.when(F.col("component").isNull(), F.col("doc_id")).otherwise(F.col("least_id"))
         .alias("component_id")), "result")
     scratch.drop("sized", "common", "shared", "sets", "grouped", "first-links", "parts", "mixed",
-                 "groups", "links")
+                 "led", "groups", "links")
     return result
 
 
