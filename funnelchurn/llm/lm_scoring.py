@@ -20,20 +20,52 @@ from funnelchurn.llm.hashing import word_hashes
 #: Class 0 stands for what lies beyond a text's ends.
 CLASSES = 256
 HIDDEN = 32
+#: Classes are predicted in two steps, first one of 16 groups and then one of its 16 classes. The
+#: probabilities of all classes add up to 1, at an eighth of the work.
+_GROUP = 16
 _SIDE = 2
-_CONTEXT = [o for o in range(-_SIDE, _SIDE + 1) if o]
+_CONTEXT = np.array([o for o in range(-_SIDE, _SIDE + 1) if o])
 _STEP = 4096
 
 
+def _softmax(z: np.ndarray) -> np.ndarray:
+    """Turn rows of logits into probabilities, in place."""
+    np.exp(z, out=z)
+    z /= z @ np.ones((z.shape[1], 1), np.float32)
+    return z
+
+
+def _sums_by_row(near: np.ndarray, back: np.ndarray, size: int) -> np.ndarray:
+    """Add up for each of ``size`` rows the values of ``back`` at whose places it stands in ``near``.
+
+    Small products with 0/1 matrices of 32 columns each do this faster than adding row by row.
+    """
+    order = np.argsort(near.astype(np.uint16), kind="stable")
+    near = near[order]
+    values = back.take(order // len(_CONTEXT), axis=0)
+    chosen = np.zeros((len(near), 32), np.float32)
+    chosen[np.arange(len(near)), near % 32] = 1
+    out = np.zeros((size, back.shape[1]), np.float32)
+    ends = np.searchsorted(near, np.arange(0, size + 1, 32)).tolist()
+    for i, (a, b) in enumerate(zip(ends, ends[1:])):
+        np.matmul(chosen[a:b].T, values[a:b], out=out[32 * i:32 * i + 32])
+    return out
+
+
 class WindowNetwork:
-    """log p(word | neighbours) = log softmax(tanh(sum of neighbours' vectors + a) W + b)."""
+    """p(word | neighbours) = p(group | hidden) p(class | group, hidden), both by softmax.
+
+    hidden = tanh(sum of neighbours' vectors + shift)
+    """
 
-    shapes = ((len(_CONTEXT), CLASSES, HIDDEN), (HIDDEN,), (HIDDEN, CLASSES), (CLASSES,))
+    shapes = ((len(_CONTEXT) * CLASSES, HIDDEN), (HIDDEN,),
+              (HIDDEN, CLASSES // _GROUP), (CLASSES // _GROUP,),
+              (CLASSES // _GROUP, HIDDEN, _GROUP), (CLASSES // _GROUP, _GROUP))
 
     def __init__(self, flat: np.ndarray):
         ends = np.cumsum([int(np.prod(s)) for s in self.shapes])
         self.flat = flat.astype(np.float32)
-        self.inputs, self.shift, self.outputs, self.bias = (
+        self.inputs, self.shift, self.groups, self.group_bias, self.members, self.member_bias = (
             part.reshape(shape) for part, shape in zip(np.split(self.flat, ends[:-1]), self.shapes))
 
     @classmethod
@@ -41,39 +73,57 @@ class WindowNetwork:
         size = sum(int(np.prod(s)) for s in cls.shapes)
         return cls(np.random.default_rng(seed).standard_normal(size) * 0.05)
 
-    def _forward(self, padded: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        hidden = self.inputs[0][padded[at + _CONTEXT[0]]] + self.shift
-        for table, offset in zip(self.inputs[1:], _CONTEXT[1:]):
-            hidden += table[padded[at + offset]]
+    def _forward(self, padded: np.ndarray, at: np.ndarray):
+        """For places ordered by group: neighbours' rows, hidden values, stretches of equal group,
+        and the probabilities of all groups and of the own group's classes."""
+        near = padded[at[:, None] + _CONTEXT] + np.arange(len(_CONTEXT)) * CLASSES
+        hidden = self.inputs.take(near[:, 0], axis=0)
+        for i in range(1, len(_CONTEXT)):
+            hidden += self.inputs.take(near[:, i], axis=0)
+        hidden += self.shift
         np.tanh(hidden, out=hidden)
-        return hidden, hidden @ self.outputs + self.bias
+        group = padded[at] // _GROUP
+        ends = np.searchsorted(group, np.arange(CLASSES // _GROUP + 1)).tolist()
+        stretches = [(g, slice(a, b)) for g, (a, b) in enumerate(zip(ends, ends[1:])) if a < b]
+        z = self.member_bias[group]
+        for g, rows in stretches:
+            z[rows] += hidden[rows] @ self.members[g]
+        return near, hidden, stretches, _softmax(hidden @ self.groups + self.group_bias), _softmax(z)
 
     def log_probabilities(self, padded: np.ndarray, at: np.ndarray) -> np.ndarray:
         """For the words at the given places of a class sequence with margins."""
         out = np.empty(len(at), np.float32)
         for i in range(0, len(at), _STEP):
             part = at[i:i + _STEP]
-            _, z = self._forward(padded, part)
-            own = z[np.arange(len(part)), padded[part]]
-            out[i:i + _STEP] = own - np.log(np.exp(z, out=z).sum(axis=1))
+            order = np.argsort(padded[part].astype(np.uint8), kind="stable")
+            own, row = padded[part[order]], np.arange(len(part))
+            *_, group, member = self._forward(padded, part[order])
+            out[i + order] = np.log(group[row, own // _GROUP]) + np.log(member[row, own % _GROUP])
         return out
 
     def train(self, padded: np.ndarray, at: np.ndarray, memory: list[np.ndarray], rate: float
               ) -> None:
         """One step of gradient descent with a rate of its own for each parameter (Adagrad)."""
-        hidden, z = self._forward(padded, at)
-        error = np.exp(z)
-        error /= error.sum(axis=1, keepdims=True)
-        error[np.arange(len(at)), padded[at]] -= 1
-        error /= len(at)
-        back = (error @ self.outputs.T) * (1 - hidden ** 2)
-        tables = np.empty_like(self.inputs)
-        for i, offset in enumerate(_CONTEXT):
-            chosen = np.zeros((len(at), CLASSES), np.float32)
-            chosen[np.arange(len(at)), padded[at + offset]] = 1
-            tables[i] = chosen.T @ back
-        gradients = (tables, back.sum(axis=0), hidden.T @ error, error.sum(axis=0))
-        for p, g, m in zip((self.inputs, self.shift, self.outputs, self.bias), gradients, memory):
+        at = at[np.argsort(padded[at].astype(np.uint8), kind="stable")]
+        own, row = padded[at], np.arange(len(at))
+        near, hidden, stretches, group, member = self._forward(padded, at)
+        group[row, own // _GROUP] -= 1
+        member[row, own % _GROUP] -= 1
+        group /= len(at)
+        member /= len(at)
+        back = group @ self.groups.T
+        members, member_bias = np.zeros_like(self.members), np.zeros_like(self.member_bias)
+        for g, rows in stretches:
+            back[rows] += member[rows] @ self.members[g].T
+            members[g] = hidden[rows].T @ member[rows]
+            member_bias[g] = np.ones(rows.stop - rows.start, np.float32) @ member[rows]
+        back *= 1 - hidden ** 2
+        inputs = _sums_by_row(near.ravel(), back, len(self.inputs))
+        gradients = (inputs, back.sum(axis=0), hidden.T @ group, group.sum(axis=0), members,
+                     member_bias)
+        parameters = (self.inputs, self.shift, self.groups, self.group_bias, self.members,
+                      self.member_bias)
+        for p, g, m in zip(parameters, gradients, memory):
             m += g * g
             p -= rate * g / (np.sqrt(m) + 1e-6)
 
@@ -90,7 +140,7 @@ def word_classes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.nd
     return padded, np.flatnonzero(padded), np.array(sizes, np.int64)
 
 
-def _trainer(flat: np.ndarray, round_: int, share: int, rate: float):
+def _trainer(flat: np.ndarray, round_: int, rate: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         net, used = WindowNetwork(flat), 0
         memory = [np.zeros(s, np.float32) for s in net.shapes]
@@ -98,7 +148,6 @@ def _trainer(flat: np.ndarray, round_: int, share: int, rate: float):
             for start in range(0, batch.num_rows, 500):
                 padded, at, _ = word_classes(
                     batch.column("text").slice(start, 500).to_pylist())
-                at = at[round_ % share::share]
                 at = np.random.default_rng([round_, len(at)]).permutation(at)
                 for i in range(0, len(at), 1024):
                     net.train(padded, at[i:i + 1024], memory, rate)
@@ -110,9 +159,8 @@ def _trainer(flat: np.ndarray, round_: int, share: int, rate: float):
     return run
 
 
-def train_network(docs: DataFrame, rounds: int = 2, share: int = 16, rate: float = 0.05
-                  ) -> WindowNetwork:
-    """Train on every ``share``-th word of every text, other words in each round.
+def train_network(docs: DataFrame, rounds: int = 2, rate: float = 0.05) -> WindowNetwork:
+    """Train on every word of every text in each round.
 
     What the tasks send is one set of parameters each, summed up by Spark with the number of words as
     weight. A corpus without words leaves the network as it began.
@@ -120,7 +168,7 @@ def train_network(docs: DataFrame, rounds: int = 2, share: int = 16, rate: float
     net = WindowNetwork.new()
     for round_ in range(rounds):
         trained = docs.select("text").mapInArrow(
-            _trainer(net.flat, round_, share, rate), "used long, flat array<float>")
+            _trainer(net.flat, round_, rate), "used long, flat array<float>")
         mean = trained.select("used", F.posexplode("flat").alias("place", "value")).groupBy(
             "place").agg((F.sum(F.col("value") * F.col("used")) / F.sum("used")).alias("value"))
         rows = mean.toPandas()

@@ -244,6 +244,13 @@ def test_language_model_prefers_ordered_text(spark):
     assert got[1] > -0.5 > got[2] + 1 and got[3] is None
 
 
+def test_language_model_learns_every_word(spark):
+    text = " ".join([f"word{k}" for k in range(16)] * 25)
+    docs = spark.createDataFrame([(i, text) for i in range(300)], "doc_id long, text string")
+    scored = score_documents(docs.limit(1), train_network(docs.repartition(2)))
+    assert scored.first()["mean_log_likelihood"] > -0.5
+
+
 def test_mixing_meets_target_shares(spark, docs):
     rows = spark.range(30_000).selectExpr(
         "id doc_id", "repeat('x', 10) text", "if(id % 10 = 0, 'small', 'large') source", "1 copy")
