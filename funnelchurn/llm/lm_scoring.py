@@ -1,7 +1,8 @@
 """Language-model scores of documents by masked pseudo-likelihood.
 
 A small network predicts every word from the two words before and the two after it; the sum of the
-log-probabilities scores the document. Words are hashed into classes, so no vocabulary is needed.
+log-probabilities scores the document. The network predicts the class of a word, a hash of it; counts
+of all words of the corpus say how likely the word is within its class.
 The network is trained on the whole corpus: every task trains on words of its own documents, and the
 parameters of all tasks are averaged after each round.
 """
@@ -9,6 +10,7 @@ parameters of all tasks are averaged after each round.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelchurn.llm.hashing import word_hashes
+from funnelchurn.llm.scratch import Scratch
 
 #: Class 0 stands for what lies beyond a text's ends.
 CLASSES = 256
@@ -26,6 +29,8 @@ _GROUP = 16
 _SIDE = 2
 _CONTEXT = np.array([o for o in range(-_SIDE, _SIDE + 1) if o])
 _STEP = 4096
+#: Occurrences that each class sets aside for a word that the corpus doesn't have.
+_UNSEEN = 0.5
 
 
 def _softmax(z: np.ndarray) -> np.ndarray:
@@ -128,16 +133,43 @@ class WindowNetwork:
             p -= rate * g / (np.sqrt(m) + 1e-6)
 
 
-def word_classes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Classes of all words, with margins between texts; places of the words; words by text."""
-    margin = np.zeros(_SIDE, np.int64)
-    parts, sizes = [margin], []
-    for text in texts:
-        classes = (word_hashes(text or "") % np.uint64(CLASSES - 1)).astype(np.int64) + 1
-        parts += [classes, margin]
-        sizes.append(len(classes))
-    padded = np.concatenate(parts)
-    return padded, np.flatnonzero(padded), np.array(sizes, np.int64)
+@dataclass
+class LanguageModel:
+    """p(word | neighbours) = p(class | neighbours) p(word | class)."""
+
+    network: WindowNetwork
+    words: DataFrame  # word (its fingerprint), class, n (occurrences in the corpus)
+
+
+def _classes(words: np.ndarray) -> np.ndarray:
+    return (words % np.uint64(CLASSES - 1)).astype(np.int64) + 1
+
+
+def word_classes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Classes of all words, with margins between texts; places of the words; words by text; the
+    words' fingerprints."""
+    words = [word_hashes(text or "") for text in texts]
+    sizes, every = np.array([len(w) for w in words], np.int64), np.concatenate(words)
+    at = np.arange(len(every)) + _SIDE * (1 + np.repeat(np.arange(len(words)), sizes))
+    padded = np.zeros(len(every) + _SIDE * (len(words) + 1), np.int64)
+    padded[at] = _classes(every)
+    return padded, at, sizes, every
+
+
+def count_words(docs: DataFrame) -> DataFrame:
+    """``word`` (fingerprint), ``class`` and ``n`` for each distinct word of the corpus."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 2000):
+                words, n = np.unique(np.concatenate(
+                    [word_hashes(t or "") for t in
+                     batch.column("text").slice(start, 2000).to_pylist()]), return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(words.view(np.int64)), pa.array(_classes(words)), pa.array(n)],
+                    ["word", "class", "n"])
+
+    return docs.select("text").mapInArrow(run, "word long, class long, n long").groupBy(
+        "word", "class").agg(F.sum("n").alias("n"))
 
 
 def _trainer(flat: np.ndarray, round_: int, rate: float):
@@ -146,7 +178,7 @@ def _trainer(flat: np.ndarray, round_: int, rate: float):
         memory = [np.zeros(s, np.float32) for s in net.shapes]
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
-                padded, at, _ = word_classes(
+                padded, at, *_ = word_classes(
                     batch.column("text").slice(start, 500).to_pylist())
                 at = np.random.default_rng([round_, len(at)]).permutation(at)
                 for i in range(0, len(at), 1024):
@@ -159,7 +191,7 @@ def _trainer(flat: np.ndarray, round_: int, rate: float):
     return run
 
 
-def train_network(docs: DataFrame, rounds: int = 2, rate: float = 0.05) -> WindowNetwork:
+def _fit(docs: DataFrame, rounds: int, rate: float) -> WindowNetwork:
     """Train on every word of every text in each round.
 
     What the tasks send is one set of parameters each, summed up by Spark with the number of words as
@@ -177,29 +209,62 @@ def train_network(docs: DataFrame, rounds: int = 2, rate: float = 0.05) -> Windo
     return net
 
 
-def score_documents(docs: DataFrame, net: WindowNetwork) -> DataFrame:
+def train_network(docs: DataFrame, rounds: int = 2, rate: float = 0.05) -> LanguageModel:
+    """A network trained on the texts of ``docs``, with the counts of their words."""
+    return LanguageModel(_fit(docs, rounds, rate), Scratch(docs.sparkSession).table(
+        count_words(docs), "words"))
+
+
+def score_documents(docs: DataFrame, model: LanguageModel, frequent: int = 1 << 18) -> DataFrame:
     """``doc_id``, ``n_words``, ``log_likelihood`` (sum over all words) and ``mean_log_likelihood``.
 
+    A word that the model's corpus doesn't have counts as half an occurrence in its class. Words with
+    more than one in ``frequent`` of all occurrences, which are fewer than ``frequent``, are looked up
+    in a table that every task has; the others are joined.
+
     Null and wordless texts have a sum of 0 and a null mean. Repeated rows get equal scores; other
     columns are ignored; an empty table gives no rows.
     """
-    rows = docs.select("doc_id", "text")
-    shared = docs.sparkSession.sparkContext.broadcast(net.flat)
+    rows, scratch = docs.select("doc_id", "text"), Scratch(docs.sparkSession)
+    sizes = np.full(CLASSES, _UNSEEN)
+    for row in model.words.groupBy("class").agg(F.sum("n").alias("n")).collect():
+        sizes[row["class"]] += row["n"]
+    least = int((sizes - _UNSEEN).sum()) // frequent
+    common = model.words.where(F.col("n") > least).select("word", "n").toArrow().sort_by("word")
+    shared = docs.sparkSession.sparkContext.broadcast((
+        model.network.flat, np.log(sizes), common["word"].to_numpy(),
+        np.log(common["n"].to_numpy())))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = WindowNetwork(shared.value)
+        flat, log_sizes, known, log_counts = shared.value
+        own = WindowNetwork(flat)
+        known, log_counts = np.append(known, 0), np.append(log_counts, 0.0)
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                padded, at, sizes = word_classes(part.column("text").to_pylist())
-                total = np.concatenate([[0.0], np.cumsum(
-                    own.log_probabilities(padded, at), dtype=np.float64)])
+                padded, at, sizes, words = word_classes(part.column("text").to_pylist())
+                words = words.view(np.int64)
+                place = np.searchsorted(known[:-1], words)
+                rare = (known[place] != words) | (place == len(known) - 1)
+                logs = own.log_probabilities(padded, at) - log_sizes[padded[at]] + np.where(
+                    rare, 0.0, log_counts[place])
+                total = np.concatenate([[0.0], np.cumsum(logs)])
                 ends = np.cumsum(sizes)
+                offsets = np.concatenate([[0], np.cumsum(rare)])[np.concatenate([[0], ends])]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(sizes),
-                     pa.array(total[ends] - total[ends - sizes])],
-                    ["doc_id", "n_words", "log_likelihood"])
+                     pa.array(total[ends] - total[ends - sizes]),
+                     pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(words[rare]))],
+                    ["doc_id", "n_words", "known", "rare"])
 
     id_type = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"doc_id {id_type}, n_words long, log_likelihood double") \
-        .withColumn("mean_log_likelihood", F.expr("try_divide(log_likelihood, n_words)"))
+    scored = scratch.table(rows.mapInArrow(
+        run, f"doc_id {id_type}, n_words long, known double, rare array<long>").withColumn(
+        "row", F.monotonically_increasing_id()), "scored")
+    others = model.words.where(F.col("n") <= least).select("word", "n")
+    joined = scored.select("row", F.explode("rare").alias("word")).join(others, "word", "left") \
+        .groupBy("row").agg(F.sum(F.log(F.coalesce("n", F.lit(_UNSEEN)))).alias("joined"))
+    return scored.drop("rare").join(joined, "row", "left").select(
+        "doc_id", "n_words", (F.col("known") + F.coalesce("joined", F.lit(0.0))).alias(
+            "log_likelihood")).withColumn(
+        "mean_log_likelihood", F.expr("try_divide(log_likelihood, n_words)"))

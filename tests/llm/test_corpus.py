@@ -13,8 +13,9 @@ import pytest
 from tokenizers import Tokenizer
 
 from funnelchurn.llm.decontamination import find_contamination
+from funnelchurn.llm.hashing import word_hashes
 from funnelchurn.llm.jaccard_join import jaccard_components
-from funnelchurn.llm.lm_scoring import score_documents, train_network
+from funnelchurn.llm.lm_scoring import CLASSES, score_documents, train_network
 from funnelchurn.llm.packing import best_fit, pack_documents
 from funnelchurn.llm.quality_rules import judge_quality
 from funnelchurn.llm.secret_scan import crc_base62, scan_secrets
@@ -251,6 +252,22 @@ def test_language_model_learns_every_word(spark):
     assert scored.first()["mean_log_likelihood"] > -0.5
 
 
+def test_language_model_tells_words_of_a_class_apart(spark):
+    own = word_hashes("one")[0] % np.uint64(CLASSES - 1)
+    alike = [w for w in (f"x{k}" for k in range(3000))
+             if word_hashes(w)[0] % np.uint64(CLASSES - 1) == own][:2]
+    model = train_network(spark.createDataFrame(
+        [(i, "one two " * 20) for i in range(10)] + [(10, alike[0])], "doc_id long, text string"))
+    asked = spark.createDataFrame([(0, "one"), (1, alike[0]), (2, alike[1]), (2, alike[1])],
+                                  "doc_id long, text string")
+    for frequent in (1, 1 << 18):  # all words joined, all words looked up
+        rows = score_documents(asked, model, frequent).collect()
+        got = {r["doc_id"]: r["log_likelihood"] for r in rows}
+        assert len(rows) == 4
+        assert got[0] - got[1] == pytest.approx(np.log(200), abs=1e-5)
+        assert got[1] - got[2] == pytest.approx(np.log(2), abs=1e-5)
+
+
 def test_mixing_meets_target_shares(spark, docs):
     rows = spark.range(30_000).selectExpr(
         "id doc_id", "repeat('x', 10) text", "if(id % 10 = 0, 'small', 'large') source", "1 copy")
