@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from funnelchurn.functions.distributions import chi2_sf
 from funnelchurn.llm.arrays import let, sliding
 from funnelchurn.llm.scratch import Scratch
 
@@ -88,14 +89,29 @@ def _factored(moments: DataFrame) -> DataFrame:
     return moments
 
 
-def _estimates(rows: DataFrame) -> DataFrame:
-    """Mean and factored covariance of the features for each language and source."""
+def _consistency(share: float) -> float:
+    """What the covariance of the closest ``share`` of normal rows is multiplied by to be that of all."""
+    if share >= 1:
+        return 1.0
+    low, high = 0.0, 1000.0
+    for _ in range(60):
+        middle = (low + high) / 2
+        low, high = (middle, high) if 1 - chi2_sf(middle, len(FEATURES)) < share else (low, middle)
+    return share / (1 - chi2_sf(high, len(FEATURES) + 2))
+
+
+def _estimates(rows: DataFrame, share: float) -> DataFrame:
+    """Mean and factored covariance of the features for each language and source.
+
+    ``rows`` are the closest ``share`` of each group.
+    """
+    factor = _consistency(share)
     pairs = [(i, j) for i in range(len(FEATURES)) for j in range(i + 1)]
     sums = rows.groupBy("lang", "source").agg(
         F.count("*").alias("n"), *(F.avg(f).alias(f"m_{i}") for i, f in enumerate(FEATURES)),
         *(F.covar_pop(FEATURES[i], FEATURES[j]).alias(f"s_{i}_{j}") for i, j in pairs))
     return _factored(sums.select("lang", "source", *(f"m_{i}" for i in range(len(FEATURES))), *(
-        ((F.col("n") * F.col(f"s_{i}_{j}") + (_FLOOR_ROWS * _FLOOR ** 2 if i == j else 0.0))
+        ((factor * F.col("n") * F.col(f"s_{i}_{j}") + (_FLOOR_ROWS * _FLOOR ** 2 if i == j else 0.0))
          / (F.col("n") + _FLOOR_ROWS) + (_FLOOR ** 2 / 4 if i == j else 0.0)).alias(f"c_{i}_{j}")
         for i, j in pairs)))
 
@@ -113,15 +129,16 @@ def _with_distance(rows: DataFrame, estimates: DataFrame) -> DataFrame:
     return joined.select(*rows.columns, total.alias("distance"))
 
 
-def judge_quality(docs: DataFrame, regular_share: float = 0.75, steps: int = 3,
+def judge_quality(docs: DataFrame, regular_share: float = 0.5, steps: int = 3,
                   cutoff: float = 60.0) -> DataFrame:
     """Statistics of each row of ``docs(doc_id, text, lang, source)`` and whether to keep it.
 
     ``base_failed``: fewer than 20 words, or over 30% of them in repeated windows. Of the others,
     those with a squared Mahalanobis distance over ``cutoff`` are rejected. Centre and covariance
     come from the ``regular_share`` of a group that lies closest to them, found in ``steps`` steps
-    that start at the group's medians; a small fixed spread is added, so a group of few or of equal
-    documents rejects nothing that is ordinary.
+    that start at the group's medians; so junk can fill almost half of a group without setting its
+    limits. A small fixed spread is added, so a group of few or of equal documents rejects nothing
+    that is ordinary.
 
     Null languages and sources form groups of their own. A null text counts as empty and fails.
     Repeated rows are judged alike, other columns are ignored, an empty table gives no rows.
@@ -144,7 +161,7 @@ def judge_quality(docs: DataFrame, regular_share: float = 0.75, steps: int = 3,
         regular = near.join(limits, F.col("lang").eqNullSafe(F.col("limit_lang"))
                             & F.col("source").eqNullSafe(F.col("limit_source"))).where(
             "distance <= limit")
-        estimates = scratch.table(_estimates(regular), f"estimates-{step}")
+        estimates = scratch.table(_estimates(regular, regular_share), f"estimates-{step}")
     return _with_distance(stats, estimates).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", (~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= cutoff))

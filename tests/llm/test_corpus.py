@@ -216,6 +216,16 @@ def test_quality_rejects_junk_and_keeps_prose(spark):
     assert got == {i: i < 1000 for i, *_ in rows}
 
 
+def test_quality_rejects_junk_that_fills_much_of_a_source(spark):
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdefgh", k=rng.randint(2, 8))) for _ in range(500)]
+    rows = [(i, " ".join(f"{w}###" if i % 5 < 2 else w for w in rng.choices(words, k=80)), "en", "a")
+            for i in range(300)]
+    got = judge_quality(spark.createDataFrame(
+        rows, "doc_id long, text string, lang string, source string")).collect()
+    assert {r["doc_id"]: r["kept"] for r in got} == {i: i % 5 >= 2 for i in range(300)}
+
+
 def test_toxicity_on_held_out_rows(spark):
     rng = random.Random(3)
     words = ["".join(rng.choices("abcdefgh", k=rng.randint(2, 8))) for _ in range(500)]
