@@ -36,8 +36,9 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, power:
     The mean is the repetition rate that brings the document's ``source`` to its share of
     ``passes`` times the corpus's characters. ``weights`` gives the shares (they needn't add up to
     1; sources not named get none); without it a source's share is in proportion to its characters
-    to the given ``power``, which lifts small sources. The number drawn depends on ``doc_id`` and
-    ``seed`` alone, so a rerun or a lost executor changes nothing.
+    to the given ``power``, which lifts small sources. The number drawn depends on ``doc_id``,
+    ``text`` and ``seed`` alone, so a rerun or a lost executor changes nothing, and rows without an id
+    are drawn one by one.
 
     Returns the columns of ``docs`` and ``copy``, from 1 on (which replaces a column of that name).
     Rows are in random order over all partitions. A null ``source`` is a source of its own, which
@@ -65,12 +66,12 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, power:
     drawn = F.aggregate(
         F.sequence(F.lit(1), draws), F.lit(0),
         lambda n, i: n + _poisson(F.col("mix_rate") / draws,
-                                  _uniform(F.col("doc_id"), F.lit(seed), i)))
+                                  _uniform(F.col("mix_key"), F.lit(seed), i)))
     columns = [c for c in docs.columns if c.lower() != "copy"]
-    counted = docs.select(*columns).join(
+    counted = docs.select(*columns, F.xxhash64("doc_id", "text").alias("mix_key")).join(
         rates, F.col("source").eqNullSafe(F.col("mix_source"))).withColumn(
         "mix_count", F.coalesce(drawn, F.lit(1)))
     copies = counted.where("mix_count > 0").select(
-        *columns, F.explode(F.sequence(F.lit(1), F.col("mix_count"))).alias("copy"))
-    return copies.repartition(F.xxhash64("doc_id", "copy", F.lit(seed + 1))).sortWithinPartitions(
-        F.xxhash64("doc_id", "copy", F.lit(seed + 2)))
+        *columns, "mix_key", F.explode(F.sequence(F.lit(1), F.col("mix_count"))).alias("copy"))
+    return copies.repartition(F.xxhash64("mix_key", "copy", F.lit(seed + 1))).sortWithinPartitions(
+        F.xxhash64("mix_key", "copy", F.lit(seed + 2))).drop("mix_key")

@@ -290,3 +290,11 @@ def test_mixing_meets_target_shares(spark, docs):
     assert got.exceptAll(again).count() == 0
     assert mix_sources(docs).columns == [*docs.columns, "copy"]
     assert mix_sources(docs.limit(0)).count() == 0
+
+
+def test_mixing_draws_rows_without_ids_one_by_one(spark):
+    rows = spark.range(1000).selectExpr(
+        "if(id < 500, null, 7L) doc_id", "concat('text ', 1000 + id) text", "'a' source")
+    got = mix_sources(rows)
+    for own in ("doc_id is null", "doc_id = 7"):
+        assert 250 < got.where(own).select("text").distinct().count() < 380
