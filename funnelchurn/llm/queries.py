@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelchurn.llm.decontamination import find_contamination
+from funnelchurn.llm.fill_in_middle import fill_in_middle, restored
 from funnelchurn.llm.jaccard_join import jaccard_components
 from funnelchurn.llm.lm_scoring import score_documents, train_network
+from funnelchurn.llm.main_text import extract_main_text
 from funnelchurn.llm.packing import pack_documents
 from funnelchurn.llm.quality_rules import judge_quality
 from funnelchurn.llm.secret_scan import scan_secrets
@@ -114,3 +116,16 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cut.select(
         "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def fill_in_middle_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle text, with hashes of that text and of what it restores."""
+    return fill_in_middle(_table(spark, tables_dir, "documents")).select(
+        "doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored(), 256).alias("restored_sha256"))
+
+
+def page_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article text of every web page."""
+    return extract_main_text(_table(spark, tables_dir, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
