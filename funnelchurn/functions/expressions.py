@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 # Plain decimal numbers: optional sign, digits with an optional fraction, or a bare fraction.
 PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# All forms in which programs write floating-point numbers.
+ANY_NUMBER = r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)$"
 
 
 def col_of(c: Column | str) -> Column:

@@ -1,5 +1,5 @@
-"""CSV scan with spreadsheet-export semantics: fields are trimmed, blank and ``NA`` are null, and
-column types are inferred after that normalisation (Spark's own inference would keep a numeric
+"""CSV scan with spreadsheet-export semantics: fields are trimmed, blank and ``NA`` are null. Column types
+come from a schema or are inferred after that normalisation (Spark's own inference would keep a numeric
 column holding " " or "NA" as text)."""
 
 from __future__ import annotations
@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from funnelchurn.functions.expressions import PLAIN_NUMBER, stripped
+from funnelchurn.functions.expressions import ANY_NUMBER, PLAIN_NUMBER, stripped
 
 INTEGER = r"^[+-]?[0-9]+$"
 IDENTIFIER = r"^[+-]?0[0-9]+$"
+DAY = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+WITHOUT_OFFSET = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}[T ][0-9:.]+$"
 BOOLEAN_TEXT = ["TRUE", "FALSE", "true", "false", "True", "False"]
 
 
@@ -34,7 +36,11 @@ def _typed(col: str, dtype: T.DataType):
     if isinstance(dtype, (T.IntegerType, T.LongType)):
         return F.when(c.rlike(INTEGER), c.try_cast(dtype)).alias(col)
     if isinstance(dtype, (T.DoubleType, T.FloatType, T.DecimalType)):
-        return F.when(c.rlike(PLAIN_NUMBER), c.try_cast(dtype)).alias(col)
+        return F.when(c.rlike(ANY_NUMBER), c.try_cast(dtype)).alias(col)
+    if isinstance(dtype, T.TimestampType):
+        utc = F.when(c.rlike(DAY), F.concat(c, F.lit("T00:00:00Z"))).when(
+            c.rlike(WITHOUT_OFFSET), F.concat(c, F.lit("Z"))).otherwise(c)
+        return utc.try_cast(dtype).alias(col)
     return c.try_cast(dtype).alias(col)
 
 
@@ -68,11 +74,23 @@ def infer_types(df: DataFrame) -> dict[str, T.DataType]:
 
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             na_values: Sequence[str] = ("NA",)) -> DataFrame:
-    """Read CSV files with a header row. Fields are read as text, trimmed, blank or ``NA`` made
-    null, then cast to ``schema`` if given, else to types inferred from the normalised text."""
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+             na_values: Sequence[str] = ("NA",), line_breaks: bool = True) -> DataFrame:
+    """Read a CSV file, or a folder of them, with a header row in each.
+
+    Fields may be quoted and then hold commas, line breaks and doubled quotes. Each field is read as
+    text, trimmed, and made null if blank or ``NA``. With ``schema`` the result has its columns, found by
+    name, whatever values they hold; a value that doesn't fit its type, and a column that isn't there,
+    is null. Times without an offset are in UTC. Without ``schema``, types are inferred from the
+    normalised text.
+
+    One task reads each file, as only the start of a file tells which line breaks are quoted: write large
+    exports as several files. If no field holds line breaks, ``line_breaks=False`` splits large files.
+    """
+    raw = spark.read.options(header=True, inferSchema=False, escape='"',
+                             multiLine=line_breaks).csv(path)
     norm = _normalized(raw, na_values)
-    types = ({f.name: f.dataType for f in schema.fields} if schema is not None
-             else infer_types(norm))
-    return norm.select(*[_typed(c, types.get(c, T.StringType())) for c in norm.columns])
+    if schema is None:
+        types = infer_types(norm)
+        return norm.select(*[_typed(c, types[c]) for c in norm.columns])
+    return norm.select(*[_typed(f.name, f.dataType) if f.name in norm.columns
+                         else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])

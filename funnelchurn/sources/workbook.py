@@ -120,7 +120,8 @@ def workbook_scan(spark: SparkSession, path_glob: str, schema: T.StructType,
                     records.append(rec)
                 yield pd.DataFrame(records, columns=[path_col, row_col, *names])
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path_glob)
+    files = spark.read.format("binaryFile").options(
+        pathGlobFilter="*.xlsx", recursiveFileLookup=True).load(path_glob)
     parsed = files.select("path", "content").mapInPandas(parse, text_schema)
     return parsed.select(path_col, row_col,
                          *[_typed(f).alias(f.name) for f in schema.fields])
