@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from funnelchurn.plans import churn, funnel, workbooks
+from funnelchurn.plans import churn, funnel, outlook, workbooks
 from tests.oracle import assert_same
 
 CASES = {
@@ -65,6 +65,12 @@ CASES = {
                                  churn.CHURN_FILTERED_CUSTOMERS_SQL),
     "churn_dashboard_overview": (churn.churn_dashboard_overview,
                                  churn.CHURN_DASHBOARD_OVERVIEW_SQL),
+    "deal_stage_history": (outlook.deal_stage_history, outlook.DEAL_STAGE_HISTORY_SQL),
+    "team_sales_performance": (outlook.team_sales_performance, outlook.TEAM_SALES_PERFORMANCE_SQL),
+    "churn_survival_curve": (outlook.churn_survival_curve, outlook.CHURN_SURVIVAL_CURVE_SQL),
+    "churn_revenue_forecast": (outlook.churn_revenue_forecast, outlook.CHURN_REVENUE_FORECAST_SQL),
+    "funnel_data_gaps": (outlook.funnel_data_gaps, outlook.FUNNEL_DATA_GAPS_SQL),
+    "churn_high_risk_segments": (outlook.churn_high_risk_segments, outlook.CHURN_HIGH_RISK_SEGMENTS_SQL),
 }
 
 
