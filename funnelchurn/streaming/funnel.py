@@ -22,7 +22,6 @@ from funnelchurn.operators.leads import DEAL_COLUMNS
 from funnelchurn.sources.schemas import CLOSED_DEALS, MQL_LEADS
 from funnelchurn.sources.tables import _nullable
 from funnelchurn.streaming.batchlog import read_log, write_batch
-from funnelchurn.streaming.leads import order_key
 
 STAGES = ["MQL", "SQL", "Presentation", "Won"]
 # Deal version order: updated_at first, then the remaining columns (as in the batch merge).
@@ -40,6 +39,12 @@ DELTAS = T.StructType([T.StructField("mql_id", T.StringType())]
 LOG = "funnel_deltas"
 
 
+def order_key(values) -> tuple:
+    """Null-first ordering key, the same order Spark uses to compare structs."""
+    return tuple((0, 0) if v is None or (isinstance(v, float) and pd.isna(v)) else (1, v)
+                 for v in values)
+
+
 def _contribution(lead: bool, sdr: bool, sr: bool, won: bool) -> list[int]:
     if not lead:
         return [0, 0, 0, 0]

@@ -1,131 +1,84 @@
-"""Streaming lead ingest: keep each lead's earliest-captured row, whatever the arrival order.
+"""Streaming lead ingest: an upsert into a lead table that keeps each lead's earliest capture.
 
-State per ``mql_id`` holds the kept row. Each micro-batch emits one row per touched lead: the
-kept row, whether it was inserted, replaced (an earlier capture arrived late) or left unchanged,
-the replaced row's day and source, and the number of input rows. From that log follow the keyed
-lead table, the per-batch counts of inserted, replaced and rejected rows, and daily new-lead
-counts (+1 for the new day and source, -1 for the replaced one).
+Each micro-batch is reduced to one row per lead and compared with the table as it was before. Only rows that
+are new or replace a later capture are written, and the number of rows read, inserted, replaced and rejected
+is counted. Batches are numbered, so one that is repeated after a restart overwrites nothing and counts once.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from funnelchurn.functions.expressions import trim_lower_to_null
+from funnelchurn.operators.leads import earliest_capture
 from funnelchurn.sources.schemas import MQL_LEADS
 from funnelchurn.sources.tables import _nullable
-from funnelchurn.streaming.batchlog import read_log, write_batch
-
-ORDER = ["cap_us", "fcd_days", "landing_page_id", "origin", "referrer_url"]
-STATE = T.StructType([
-    T.StructField("cap_us", T.LongType()), T.StructField("fcd_days", T.IntegerType()),
-    T.StructField("landing_page_id", T.StringType()), T.StructField("origin", T.StringType()),
-    T.StructField("referrer_url", T.StringType())])
-CHANGES = T.StructType([T.StructField("mql_id", T.StringType())] + STATE.fields + [
-    T.StructField("change", T.StringType()), T.StructField("old_fcd_days", T.IntegerType()),
-    T.StructField("old_origin", T.StringType()), T.StructField("rows_in", T.LongType())])
-LOGGED = T.StructType(CHANGES.fields + [T.StructField("batch_id", T.LongType())])
-LOG = "lead_changes"
-
-
-def order_key(values) -> tuple:
-    """Null-first ordering key, the same order Spark uses to compare structs."""
-    return tuple((0, 0) if v is None or (isinstance(v, float) and pd.isna(v)) else (1, v)
-                 for v in values)
-
-
-def _clean(v):
-    return None if v is None or (isinstance(v, float) and pd.isna(v)) else v
-
-
-def keep_earliest(key, batches, state):
-    rows = pd.concat(list(batches), ignore_index=True)
-    best = None
-    for rec in rows[ORDER].itertuples(index=False, name=None):
-        rec = tuple(_clean(v) for v in rec)
-        if best is None or order_key(rec) < order_key(best):
-            best = rec
-    best = (int(best[0]), int(best[1]), best[2], best[3], best[4])
-    change, old_day, old_origin = "insert", None, None
-    if state.exists:
-        old = state.get
-        if order_key(best) < order_key(old):
-            change, old_day, old_origin = "replace", old[1], old[3]
-        else:
-            change, best = "none", tuple(old)
-    if change != "none":
-        state.update(best)
-    yield pd.DataFrame([[key[0], *best, change, old_day, old_origin, len(rows)]],
-                       columns=[f.name for f in CHANGES.fields])
-
-
-def lead_updates(stream: DataFrame) -> DataFrame:
-    """Stateful per-lead update rows from a stream of raw lead rows."""
-    prepared = stream.select(
-        "mql_id", F.unix_micros("captured_at").alias("cap_us"),
-        F.unix_date("first_contact_date").alias("fcd_days"), "landing_page_id",
-        trim_lower_to_null("origin").alias("origin"), "referrer_url")
-    return prepared.groupBy("mql_id").applyInPandasWithState(
-        keep_earliest, CHANGES, STATE, "update", GroupStateTimeout.NoTimeout)
+from funnelchurn.streaming.batchlog import CompactedLog
+
+METRICS = "batch_id bigint, input bigint, inserted bigint, replaced bigint, rejected bigint"
+
+
+def _leads(spark: SparkSession, out_root: str) -> CompactedLog:
+    return CompactedLog(spark, out_root, "leads", _nullable(MQL_LEADS))
+
+
+def _metrics(spark: SparkSession, out_root: str) -> CompactedLog:
+    return CompactedLog(spark, out_root, "ingest_metrics", METRICS)
+
+
+def upsert_leads(batch: DataFrame, batch_id: int, out_root: str, compact_every: int = 10) -> None:
+    """Merge one batch of raw lead rows into the lead table below ``out_root``.
+
+    The new rows are few beside the table, so the table is joined to them before anything is grouped.
+    Every ``compact_every`` batches the table is written anew with one row per lead.
+    """
+    spark = batch.sparkSession
+    leads, metrics = _leads(spark, out_root), _metrics(spark, out_root)
+    new = earliest_capture(batch)
+    old = leads.rows(before=batch_id).join(new.select("mql_id"), "mql_id").groupBy("mql_id").agg(
+        F.min("captured_at").alias("_old"))
+    merged = new.join(old, "mql_id", "left").persist()
+    try:
+        changed = merged.where("_old IS NULL OR captured_at < _old")
+        leads.append(changed.select(MQL_LEADS.names), batch_id)
+        counts = merged.agg(F.lit(batch.count()).alias("input"), F.count_if(F.col("_old").isNull()).alias("inserted"),
+                            F.count_if(F.col("captured_at") < F.col("_old")).alias("replaced"))
+        metrics.append(counts.where("input > 0").select(
+            F.lit(batch_id).cast("bigint").alias("batch_id"), "input", "inserted", "replaced",
+            (F.col("input") - F.col("inserted") - F.col("replaced")).alias("rejected")), batch_id)
+    finally:
+        merged.unpersist()
+    if batch_id % compact_every == compact_every - 1:
+        leads.compact(earliest_capture(leads.rows()), batch_id)
+        metrics.compact(metrics.rows().coalesce(1), batch_id)
 
 
 def start_lead_ingest(spark: SparkSession, source_dir: str, out_root: str, checkpoint: str,
-                      max_files_per_trigger: int | None = None,
-                      available_now: bool = True) -> StreamingQuery:
+                      max_files_per_trigger: int | None = None, available_now: bool = True,
+                      compact_every: int = 10) -> StreamingQuery:
     """Start the ingest over Parquet files arriving in ``source_dir`` (explicit schema)."""
     reader = spark.readStream.schema(_nullable(MQL_LEADS))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    updates = lead_updates(reader.parquet(source_dir))
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), out_root, LOG,
-                    batch_id)
-
-    writer = updates.writeStream.outputMode("update").option(
-        "checkpointLocation", checkpoint).foreachBatch(sink)
+    writer = reader.parquet(source_dir).writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lambda batch, batch_id: upsert_leads(batch, batch_id, out_root, compact_every))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def lead_changes(spark: SparkSession, out_root: str) -> DataFrame:
-    return read_log(spark, out_root, LOG, LOGGED)
-
-
 def lead_table(spark: SparkSession, out_root: str) -> DataFrame:
-    """The keyed lead table: per lead the earliest of its emitted rows."""
-    ch = lead_changes(spark, out_root).where(F.col("change") != "none")
-    best = ch.groupBy("mql_id").agg(F.min(F.struct(*ORDER)).alias("r"))
-    return best.select(
-        "mql_id", F.date_from_unix_date("r.fcd_days").alias("first_contact_date"),
-        F.col("r.landing_page_id").alias("landing_page_id"), F.col("r.origin").alias("origin"),
-        F.col("r.referrer_url").alias("referrer_url"),
-        F.timestamp_micros("r.cap_us").alias("captured_at"))
+    """The keyed lead table: one row per lead."""
+    return earliest_capture(_leads(spark, out_root).rows())
 
 
 def ingest_metrics(spark: SparkSession, out_root: str) -> DataFrame:
-    """Per batch: input rows, leads inserted, leads replaced, rows rejected."""
-    ch = lead_changes(spark, out_root)
-    return (ch.groupBy("batch_id")
-              .agg(F.sum("rows_in").alias("rows"),
-                   F.count_if(F.col("change") == "insert").alias("inserted"),
-                   F.count_if(F.col("change") == "replace").alias("replaced"))
-              .withColumn("rejected", F.col("rows") - F.col("inserted") - F.col("replaced")))
+    """Per batch that brought rows: rows read, leads inserted, leads replaced, rows rejected."""
+    return _metrics(spark, out_root).rows()
 
 
 def daily_new_leads(spark: SparkSession, out_root: str, missing: str = "Missing") -> DataFrame:
-    """Distinct leads per (first contact day, source) from the change log's +1/-1 deltas."""
-    ch = lead_changes(spark, out_root).where(F.col("change") != "none")
-    plus = ch.select(F.col("fcd_days").alias("d"), F.col("origin").alias("o"),
-                     F.lit(1).alias("delta"))
-    minus = ch.where(F.col("change") == "replace").select(
-        F.col("old_fcd_days").alias("d"), F.col("old_origin").alias("o"), F.lit(-1).alias("delta"))
-    g = plus.unionByName(minus).groupBy("d", "o").agg(F.sum("delta").alias("leads"))
-    return g.where(F.col("leads") > 0).select(
-        F.date_from_unix_date("d").alias("first_contact_date"),
-        F.coalesce("o", F.lit(missing)).alias("origin"), F.col("leads").cast("bigint"))
+    """Distinct leads per first contact day and source."""
+    return lead_table(spark, out_root).groupBy(
+        "first_contact_date", F.coalesce("origin", F.lit(missing)).alias("origin")).agg(
+        F.count("*").alias("leads"))

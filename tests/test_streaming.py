@@ -56,10 +56,23 @@ def test_lead_ingest_matches_batch_rule_across_restarts(spark, scratch_dir):
     assert daily == {(1, "social"): 1, (2, "Missing"): 1, (3, "Missing"): 1, (4, "email"): 1,
                      (5, "referral"): 1}
     m = sleads.ingest_metrics(spark, scratch_dir).agg(
-        F.sum("rows"), F.sum("inserted"), F.sum("replaced"), F.sum("rejected")).first()
+        F.sum("input"), F.sum("inserted"), F.sum("replaced"), F.sum("rejected")).first()
     assert tuple(m) == (9, 5, 2, 2)
 
 
+def test_repeated_batches_and_compaction_change_nothing(spark, scratch_dir):
+    schema, tables = _nullable(MQL_LEADS), []
+    for name, compact_every, repeats in (("once", 100, 1), ("often", 1, 2), ("some", 2, 2)):
+        root = os.path.join(scratch_dir, name)
+        for batch_id, rows in enumerate(LEAD_PHASES + [[]]):
+            for _ in range(repeats):
+                sleads.upsert_leads(spark.createDataFrame(rows, schema), batch_id, root, compact_every)
+        tables.append((sorted(sleads.lead_table(spark, root).collect()),
+                       sorted(map(tuple, sleads.ingest_metrics(spark, root).collect()))))
+    assert tables[0] == tables[1] == tables[2]
+    assert tables[0][1] == [(0, 4, 3, 0, 1), (1, 3, 1, 1, 1), (2, 2, 1, 1, 0)]
+
+
 def _deal(mql, upd_day, sdr=None, sr=None, won=None):
     row = {c: None for c in CLOSED_DEALS.names}
     row.update(mql_id=mql, sdr_id=sdr, sr_id=sr, won_date=won,
