@@ -8,6 +8,7 @@ model" load the newest committed version and only train when none exists yet.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from math import fsum
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -50,7 +51,9 @@ def collect_levels(df: DataFrame, columns: list[str]) -> dict[str, list[str]]:
 
 
 def split_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    clean = cleaned_customers(spark, tables_dir)
+    """The cleaned customers with their split. They are written first, as ranking them reads them twice."""
+    root = work_path(spark, "churn_split", table_fingerprint(tables_dir))
+    clean = snapshot.publish_and_reload(cleaned_customers(spark, tables_dir), root, "customers")
     return sa.stratified_split(clean, LABEL, KEY, TRAIN_SHARE, SEED)
 
 
@@ -59,7 +62,9 @@ def churn_stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def training_folds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    train = split_customers(spark, tables_dir).where(F.col("split") == "train").drop("split")
+    root = work_path(spark, "churn_split", table_fingerprint(tables_dir))
+    train = snapshot.publish_and_reload(
+        split_customers(spark, tables_dir).where(F.col("split") == "train").drop("split"), root, "training")
     return sa.stratified_folds(train, LABEL, KEY, FOLDS, SEED)
 
 
@@ -207,6 +212,13 @@ def churn_forest_out_of_fold_error(spark: SparkSession, tables_dir: str,
     return fo.error_by_class(pred, LABEL, (NEGATIVE, POSITIVE))
 
 
+def best_candidate(accuracies: dict[int, list[float]]) -> int:
+    """The candidate with the highest mean accuracy, the smallest one if several are equal but for
+    rounding."""
+    means = {m: fsum(values) / len(values) for m, values in accuracies.items()}
+    return min(m for m, mean in means.items() if mean > max(means.values()) - 1e-9)
+
+
 def churn_forest_tuning(spark: SparkSession, tables_dir: str,
                         settings: fo.ForestSettings = TUNING,
                         grid: list[int] = MTRY_GRID, parallelism: int = 5) -> DataFrame:
@@ -234,9 +246,7 @@ def churn_forest_tuning(spark: SparkSession, tables_dir: str,
     summary = per_fold.groupBy("mtry").agg(
         F.avg("accuracy").alias("accuracy_mean"), F.stddev_samp("accuracy").alias("accuracy_sd"),
         F.avg("kappa").alias("kappa_mean"), F.stddev_samp("kappa").alias("kappa_sd"))
-    best = sorted(((sum(r[2] for r in results if r[0] == m) / FOLDS, -m) for m in grid),
-                  reverse=True)[0]
-    best_mtry = -best[1]
+    best_mtry = best_candidate({m: [r[2] for r in results if r[0] == m] for m in grid})
     model = fo.fit_forest(rows, levels, cats, nums, LABEL, POSITIVE,
                           fo.with_settings(settings, mtry=best_mtry), indicator_coding=True,
                           key=KEY)
