@@ -167,6 +167,7 @@ def jaccard_components(docs: DataFrame, words: int = 5, part: int = 80, whole: i
     prefixes = rows.select("text").mapInArrow(
         _prefixes(words, part, whole), "key long, node long, need int")
     shared = scratch.table(_enough(_enough(scratch.table(_common(prefixes), "common"))), "shared")
+    scratch.drop("common")
 
     chosen = sized.join(shared.select("node").distinct(), "node").groupBy("node").agg(
         F.min(F.struct("doc_id", "text_hash")).alias("d")).select("node", "d.*")
@@ -179,11 +180,10 @@ def jaccard_components(docs: DataFrame, words: int = 5, part: int = 80, whole: i
     # leading members of its groups, so a large group of near copies never forms all its pairs. The
     # leaders are the documents with most company, which edits have touched least.
     company = shared.groupBy("node").agg(F.sum("members").alias("company"))
-    grouped = scratch.table(_mixed(shared, None), "grouped")
-    first = grouped.join(company, "node").groupBy("key").agg(F.min(F.struct(
-        (-F.col("company")).alias("rank"), F.col("node").alias("a"))).alias("f"))
-    near = grouped.join(first, "key").where("node != f.a").groupBy(
-        F.col("node").alias("b"), "f.a").agg(F.count("*").alias("n"))
+    key = Window.partitionBy("key")
+    ranked = shared.join(company, "node").withColumn("rank", -F.col("company"))
+    near = ranked.select("node", F.min(F.struct("rank", F.col("node").alias("a"))).over(key).alias("f")).where(
+        "node != f.a").groupBy(F.col("node").alias("b"), "f.a").agg(F.count("*").alias("n"))
     best = near.groupBy("b").agg(F.max(F.struct("n", "a")).alias("best"))
     links = scratch.table(_linked(best.select("best.a", "b"), sets, part, whole), "first-links")
     parts = scratch.table(connected_components(links, scratch, "near"), "parts")
@@ -191,10 +191,10 @@ def jaccard_components(docs: DataFrame, words: int = 5, part: int = 80, whole: i
     # What is left are documents whose groups still hold several components. Groups with one leader
     # hold much the same documents and become one, and so do those whose leader follows another one,
     # so that few documents stand in several groups. Members are compared in blocks of bounded size.
-    mixed = scratch.table(_mixed(shared, parts), "mixed")
-    leaders = mixed.join(company, "node").groupBy("key").agg(F.min(F.struct(
-        (-F.col("company")).alias("rank"), F.col("node").alias("leader"))).alias("f"))
-    led = scratch.table(mixed.join(leaders, "key").select(
+    led = scratch.table(ranked.join(parts, "node", "left").withColumn(
+        "component", F.coalesce("component", "node")).select(
+        "node", "component", F.min("component").over(key).alias("low"), F.max("component").over(key).alias("high"),
+        F.min(F.struct("rank", F.col("node").alias("leader"))).over(key).alias("f")).where("low < high").select(
         "f.*", "node", "component").distinct(), "led")
     followed = led.groupBy(F.col("node").alias("leader")).agg(
         F.min(F.struct("rank", "leader")).alias("top"))
@@ -212,8 +212,7 @@ def jaccard_components(docs: DataFrame, words: int = 5, part: int = 80, whole: i
         "doc_id", F.col("size").alias("n_shingles"),
         F.when(F.col("component").isNull(), F.col("doc_id")).otherwise(F.col("least_id"))
         .alias("component_id")), "result")
-    scratch.drop("sized", "common", "shared", "sets", "grouped", "first-links", "parts", "mixed",
-                 "led", "groups", "links")
+    scratch.drop("sized", "shared", "sets", "first-links", "parts", "led", "groups", "links")
     return result
 
 
@@ -227,20 +226,11 @@ def _common(prefixes: DataFrame) -> DataFrame:
 
 
 def _enough(common: DataFrame) -> DataFrame:
-    """Drop nodes that share fewer keys with all others together than with one similar set."""
-    keep = common.groupBy("node", "need").agg(F.count_distinct("key").alias("n")).where(
-        F.col("n") >= F.col("need").bitwiseAND(0xFFFFF)).select("node", "need")
-    return _common(common.drop("members").join(keep, ["node", "need"]))
-
-
-def _mixed(shared: DataFrame, parts: DataFrame | None) -> DataFrame:
-    """Rows of ``shared`` whose key occurs in two components or more."""
-    key = Window.partitionBy("key")
-    rows = shared.select("*", F.col("node").alias("component")) if parts is None else \
-        shared.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    return rows.select("*", F.min("component").over(key).alias("low"),
-                       F.max("component").over(key).alias("high")) \
-        .where("low < high").select("key", "node", "need", "component").distinct()
+    """Drop nodes that share fewer keys with all others together than with one similar set. No row is
+    left twice."""
+    kept = common.groupBy("node", "need").agg(F.collect_set("key").alias("keys")).where(
+        F.size("keys") >= F.col("need").bitwiseAND(0xFFFFF))
+    return _common(kept.select(F.explode("keys").alias("key"), "node", "need"))
 
 
 def _block_links(groups: DataFrame, sets: DataFrame, part: int, whole: int) -> DataFrame:
