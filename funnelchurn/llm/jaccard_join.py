@@ -169,8 +169,9 @@ def jaccard_components(docs: DataFrame, words: int = 5, part: int = 80, whole: i
     shared = scratch.table(_enough(_enough(scratch.table(_common(prefixes), "common"))), "shared")
     scratch.drop("common")
 
-    chosen = sized.join(shared.select("node").distinct(), "node").groupBy("node").agg(
-        F.min(F.struct("doc_id", "text_hash")).alias("d")).select("node", "d.*")
+    # Written first, so that Spark knows how small this table is before it shuffles the texts for the join.
+    chosen = scratch.table(sized.join(shared.select("node").distinct(), "node").groupBy("node").agg(
+        F.min(F.struct("doc_id", "text_hash")).alias("d")).select("node", "d.*"), "chosen")
     texts = rows.alias("r").join(
         chosen.alias("c"), F.col("r.doc_id").eqNullSafe(F.col("c.doc_id"))
         & (F.col("r.text_hash") == F.col("c.text_hash"))).select("node", "text")
@@ -212,7 +213,7 @@ def jaccard_components(docs: DataFrame, words: int = 5, part: int = 80, whole: i
         "doc_id", F.col("size").alias("n_shingles"),
         F.when(F.col("component").isNull(), F.col("doc_id")).otherwise(F.col("least_id"))
         .alias("component_id")), "result")
-    scratch.drop("sized", "shared", "sets", "first-links", "parts", "led", "groups", "links")
+    scratch.drop("sized", "shared", "chosen", "sets", "first-links", "parts", "led", "groups", "links")
     return result
 
 
