@@ -13,8 +13,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs write their published tables, models and streaming checkpoints below it, so on a
-    cluster everything lands on shared storage. The setting must be present: a job never falls
-    back to a machine-local temporary folder.
+    cluster everything lands on shared storage, and a job without the setting fails there. Only a
+    session on a single machine gets a private folder instead.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
