@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -73,6 +74,55 @@ def fit(terms: np.ndarray, x: np.ndarray, y: np.ndarray, factors: int = 8, steps
     return FactorizationMachine(terms, float(p[0][0]), p[1], p[2])
 
 
+def _deviation(toxic: np.ndarray, n: np.ndarray, share: np.ndarray | float) -> np.ndarray:
+    """How far ``toxic`` of ``n`` texts lie from the expected share, in standard deviations.
+
+    Taken from the likelihoods, so that it also holds for terms that few texts have.
+    """
+    share = np.clip(share, 1e-3, 1 - 1e-3)
+    part = np.clip(toxic / np.maximum(n, 1), 1e-6, 1 - 1e-6)
+    return np.sqrt(np.maximum(2 * (toxic * np.log(part / share) + (n - toxic) * np.log(
+        (1 - part) / (1 - share))), 0))
+
+
+@dataclass
+class LabelledTerms:
+    """Which texts have which terms: one entry for each text and term, ordered by term."""
+
+    labels: np.ndarray
+    text: np.ndarray
+    ends: np.ndarray  # of each term's entries
+
+    def matrix(self, terms: np.ndarray) -> np.ndarray:
+        """0/1 matrix of all texts with a column for each of the terms, given by position."""
+        x = np.zeros((len(self.labels), len(terms)), np.float32)
+        for column, term in enumerate(terms):
+            x[self.text[self.ends[term - 1] if term else 0:self.ends[term]], column] = 1
+        return x
+
+
+def telling_pairs(found: LabelledTerms, share: np.ndarray, certainty: float,
+                  block: int = 1024) -> np.ndarray:
+    """For each term, how far its most telling meeting with another term goes beyond both.
+
+    ``share`` is the toxic share of the texts with each term. A meeting tells something if its own
+    share lies outside of both terms' shares. Terms without a meeting above ``certainty`` get 0.
+    """
+    best, toxic = np.zeros(len(share)), found.labels == 1
+    for i in range(0, len(share), block):
+        left = found.matrix(np.arange(i, min(i + block, len(share))))
+        a = share[i:i + block, None]
+        for j in range(i, len(share), block):
+            right = left if i == j else found.matrix(np.arange(j, min(j + block, len(share))))
+            b = share[None, j:j + block]
+            n, bad = left.T @ right, left[toxic].T @ right[toxic]
+            near = np.clip(bad / np.maximum(n, 1), np.minimum(a, b), np.maximum(a, b))
+            far = _deviation(bad, n, near)
+            for at, most in ((i, far.max(axis=1)), (j, far.max(axis=0))):
+                best[at:at + block] = np.maximum(best[at:at + block], most)
+    return np.where(best > certainty, best, 0)
+
+
 def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, 1000):
@@ -83,14 +133,18 @@ def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     pa.list_(pa.int32()))], ["label", "terms"])
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 8000, known_terms: int = 1024,
-                   certainty: float = 5.0) -> FactorizationMachine:
+def train_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 8000, known_terms: int = 4096,
+                   certainty: float = 4.0, pair_certainty: float = 6.5, pair_texts: int = 100
+                   ) -> FactorizationMachine:
     """Learn from ``labels(doc_id, label)`` (1 toxic, 0 not) and the texts of ``docs``.
 
     At most ``sample`` labelled rows are used, half of them toxic where there are enough, chosen by a
-    hash of their ids. Terms whose shares among toxic and other texts lie ``certainty`` standard
-    deviations apart enter the model, the ``known_terms`` most telling ones at most. Null labels are
-    left out; without any labels the model scores every text alike.
+    hash of their ids. A term enters the model if its texts are toxic more or less often than others by
+    ``certainty`` standard deviations, or if its meeting with another term differs from what either
+    shows alone by ``pair_certainty`` (there are far more pairs than terms, so chance goes further).
+    Meetings are counted among the former and all terms that at least ``pair_texts`` of the sample's
+    texts have. The ``known_terms`` surest terms enter at most. Null labels are left out; without any
+    labels the model scores every text alike.
     """
     scratch = Scratch(docs.sparkSession)
     usable = labels.select("doc_id", F.col("label").cast("int").alias("label"))
@@ -99,24 +153,33 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 8000, known
     chosen = scratch.table(picked[0].union(picked[1]), "chosen")
     found = scratch.table(docs.select("doc_id", "text").join(chosen, "doc_id").select(
         "label", "text").mapInArrow(_terms, "label int, terms array<int>"), "terms")
-    sizes = {r["label"]: r["count"] for r in found.groupBy("label").count().collect()}
-    bad, good = sizes.get(1, 0), sizes.get(0, 0)
+    share = found.agg(F.avg("label")).first()[0] or 0.0
     counts = found.select("label", F.explode("terms").alias("term")).groupBy("term").agg(
-        F.sum("label").alias("bad"), F.sum(1 - F.col("label")).alias("good"))
-    p, q = (F.col("bad") + 0.5) / (bad + 1.0), (F.col("good") + 0.5) / (good + 1.0)
-    pooled = (F.col("bad") + F.col("good") + 1) / (bad + good + 2.0)
-    deviations = F.abs(p - q) / F.sqrt(
-        pooled * (1 - pooled) * (1 / (bad + 1.0) + 1 / (good + 1.0)))
-    telling = F.abs(p - q) * F.abs(F.log(p / q))
-    best = counts.where(deviations > certainty).orderBy(telling.desc(), "term").limit(known_terms)
-    terms = np.array(sorted(r["term"] for r in best.select("term").collect()), np.int32)
-    known = F.array(*(F.lit(int(t)) for t in terms)) if len(terms) else F.array().cast("array<int>")
-    rows = found.select("label", F.array_intersect("terms", known).alias("terms")).collect()
-    x = np.zeros((len(rows), len(terms)), np.float32)
-    for i, row in enumerate(rows):
-        x[i, np.searchsorted(terms, row["terms"])] = 1
+        F.count("*").alias("n"), F.sum("label").alias("bad")).toArrow().sort_by("term")
+    term, n, bad = (counts[c].to_numpy() for c in ("term", "n", "bad"))  # _BUCKETS rows at most
+    alone = _deviation(bad, n, share)
+    candidate = (alone > certainty) | (n >= pair_texts)
+    term, n, bad, alone = (a[candidate] for a in (term, n, bad, alone))
+    wanted = np.zeros(_BUCKETS, bool)
+    wanted[term] = True
+
+    def among_wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = [np.array(t, np.int32) for t in batch.column("terms").to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("label"), pa.array([t[wanted[t]] for t in lists],
+                                                 pa.list_(pa.int32()))], ["label", "terms"])
+
+    texts = found.mapInArrow(among_wanted, "label int, terms array<int>").toArrow()
     scratch.drop("chosen", "terms")
-    return fit(terms, x, np.array([row["label"] for row in rows], np.float32))
+    sizes = np.array([len(t) for t in texts["terms"]], np.int64)
+    order = np.argsort(pc.list_flatten(texts["terms"]).to_numpy(), kind="stable")
+    incidence = LabelledTerms(texts["label"].to_numpy(), np.repeat(
+        np.arange(len(sizes), dtype=np.int32), sizes)[order], np.cumsum(n))
+    sure = np.maximum(np.where(alone > certainty, alone, 0),
+                      telling_pairs(incidence, bad / n, pair_certainty))
+    kept = np.sort(np.lexsort((term, -sure))[:min(known_terms, np.count_nonzero(sure))])
+    return fit(term[kept], incidence.matrix(kept), incidence.labels)
 
 
 def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:

@@ -242,6 +242,33 @@ def test_toxicity_on_held_out_rows(spark):
     assert sum((r["score"] >= 0.7) == (r["doc_id"] % 4 == 0) for r in got) >= 195
 
 
+def test_toxicity_knows_rare_insults_and_telling_pairs(spark):
+    """Made-up words: 50 insults that stand in one text each of 20, and two words that only tell
+    something together."""
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(300)]
+    rows = []
+    for i in range(5000):
+        own, toxic = rng.choices(words, k=20), i % 2
+        if i % 4 < 2:
+            own += [f"zq{rng.randrange(50)}x"] if toxic else []
+        elif i % 8 < 4:
+            own += ["north", "south"] if toxic else ["north"]
+        else:
+            own += [] if toxic else ["south"]
+        # toxic texts of the last kind have nothing to tell them by
+        rows.append((i, " ".join(own), toxic, i % 4 < 2, i % 8 in (2, 3)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label int, rare boolean, "
+                                       "pair boolean")
+    model = train_toxicity(docs, docs.where("doc_id < 4000").select("doc_id", "label"))
+    got = score_toxicity(docs, model).join(docs, "doc_id").where("doc_id >= 4000").collect()
+    for kind in ("rare", "pair"):
+        found = [r["score"] > 0.7 for r in got if r[kind] and r["label"]]
+        assert sum(found) > 0.8 * len(found), kind
+    clean = [r["score"] > 0.7 for r in got if not r["label"]]
+    assert sum(clean) < 0.05 * len(clean)
+
+
 def test_language_model_prefers_ordered_text(spark):
     rng = random.Random(4)
     cycle = ["one", "two", "three", "four", "five", "six", "seven", "eight"]
