@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 #: The split that byte-level tokenizers make. It is applied to plain texts only (see _PLAIN), on
-#: which the classes of all regular expression libraries agree.
+#: which the classes of all regular expression libraries agree. The tokenizer splits other texts.
 _SPLIT = re.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\w\s]|_)+|\s+(?!\S)|\s+")
 #: Printable ASCII, tabs, line breaks and the letters of Latin-1 and Latin Extended-A.
@@ -30,12 +30,18 @@ _FREQUENT = r"( ?\p{L}+| ?[^\s\p{L}\p{N}]+)"
 def frequent_pretokens(docs: DataFrame, size: int) -> list[str]:
     """About the ``size`` most frequent pre-tokens of all texts.
 
-    Each task keeps a sketch of bounded size and only the sketches are merged.
+    Each task keeps a sketch of bounded size and only the sketches are merged, first within 32 groups
+    of tasks, so that no task merges those of all others.
     """
-    found = docs.select(F.explode(F.regexp_extract_all("text", F.lit(_FREQUENT), F.lit(1)))
-                        .alias("piece")).where("length(piece) <= 32")
-    top = found.agg(F.expr(f"approx_top_k(piece, {size}, {4 * size})").alias("top")).first()["top"]
-    return [row["item"] for row in top or []]
+    found = docs.select(
+        (F.spark_partition_id() % 32).alias("tasks"),
+        F.explode(F.regexp_extract_all("text", F.lit(_FREQUENT), F.lit(1))).alias("piece")
+    ).where("length(piece) <= 32")
+    sketches = found.groupBy("tasks").agg(
+        F.expr(f"approx_top_k_accumulate(piece, {4 * size})").alias("sketch"))
+    top = sketches.groupBy(F.lit("all")).agg(F.expr(  # without sketches no row
+        f"approx_top_k_estimate(approx_top_k_combine(sketch, {4 * size}), {size})").alias("top"))
+    return [item["item"] for row in top.collect() for item in row["top"]]
 
 
 class PretokenTable(dict):
@@ -87,13 +93,16 @@ def piece_encoder(tokenizer: Tokenizer) -> Callable[[str], list[int]]:
 
 
 def splitter(tokenizer: Tokenizer) -> Callable[[str], list[str] | None]:
-    """A function that gives a text's pre-tokens, or None if only the tokenizer can split it."""
+    """A function that gives a text's pre-tokens, or None if special strings may cut across them."""
     special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+    own = tokenizer.pre_tokenizer.pre_tokenize_str
 
     def split(text: str) -> list[str] | None:
-        if _PLAIN.fullmatch(text) and not any(s in text for s in special):
+        if tokenizer.normalizer is not None or any(s in text for s in special):
+            return None
+        if _PLAIN.fullmatch(text):
             return _SPLIT.findall(text)
-        return None
+        return [text[start:end] for _, (start, end) in own(text)]
 
     return split
 

@@ -21,7 +21,7 @@ from funnelchurn.llm.quality_rules import judge_quality
 from funnelchurn.llm.secret_scan import crc_base62, scan_secrets
 from funnelchurn.llm.source_mixing import mix_sources
 from funnelchurn.llm.suffix_dedup import remove_repeated_passages
-from funnelchurn.llm.token_counts import count_tokens
+from funnelchurn.llm.token_counts import count_tokens, piece_encoder, splitter
 from funnelchurn.llm.toxicity import score_toxicity, train_toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_words string, node string"
@@ -92,6 +92,17 @@ def test_token_counts_equal_whole_text_encoding(docs):
     assert Counter(map(tuple, got.collect())) == expected
 
 
+def test_pretokens_of_any_script_encode_like_the_whole_text():
+    own = Tokenizer.from_file(tokenizer_file())
+    split, encode, rng = splitter(own), piece_encoder(own), random.Random(4)
+    letters = "ab Z'sré \n\t\x85\u3000,.—“”Привет мир中文字符🙂\u200dé १२½Ⅷ'll_"
+    for _ in range(3000):
+        text = "".join(rng.choices(letters, k=rng.randint(1, 40)))
+        pieces = split(text)
+        assert [i for p in pieces for i in encode(p)] == own.encode(
+            text, add_special_tokens=False).ids
+
+
 def test_packing_is_lossless_and_tight(docs):
     own = Tokenizer.from_file(tokenizer_file())
     pieces = defaultdict(list)
