@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelchurn.llm.components import connected_components
+from funnelchurn.llm.hash_filter import with_listed
 from funnelchurn.llm.hashing import mix, shingles
 from funnelchurn.llm.scratch import Scratch
 
@@ -27,8 +28,6 @@ from funnelchurn.llm.scratch import Scratch
 _CLASS_GROWTH = 1.7
 #: Shingles and documents in one of the two blocks that are compared with each other at once.
 _BLOCK_SHINGLES, _BLOCK_SETS = 250_000, 1000
-#: Size of the bitmap that finds the texts of documents with company: 8 MiB for any number of documents.
-_FILTER_BITS = 1 << 26
 #: Documents whose prefixes are sent to the JVM at once.
 _CHUNK = 1000
 
@@ -173,7 +172,7 @@ def jaccard_components(docs: DataFrame, words: int = 5, part: int = 80, whole: i
 
     chosen = scratch.table(sized.join(shared.select("node").distinct(), "node").groupBy("node").agg(
         F.min(F.struct("doc_id", "text_hash")).alias("d")).select("node", "d.*"), "chosen")
-    texts = _likely(rows, chosen).alias("r").join(
+    texts = with_listed(rows, chosen).where("listed").alias("r").join(
         chosen.alias("c"), F.col("r.doc_id").eqNullSafe(F.col("c.doc_id"))
         & (F.col("r.text_hash") == F.col("c.text_hash"))).select("node", "text")
     sets = scratch.table(texts.mapInArrow(_sets(words), "node long, tokens array<long>"), "sets")
@@ -218,18 +217,6 @@ def jaccard_components(docs: DataFrame, words: int = 5, part: int = 80, whole: i
     return result
 
 
-def _likely(rows: DataFrame, chosen: DataFrame) -> DataFrame:
-    """``rows`` without most of those whose text isn't among ``chosen``, so that few texts are shuffled to
-    be joined with it. Hashes are looked up in a bitmap of fixed size, in pieces of 32,768 bits."""
-    slot = F.pmod("text_hash", F.lit(_FILTER_BITS)) + 1
-    bits = chosen.groupBy(F.bitmap_bucket_number(slot).alias("piece")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
-    at = F.bitmap_bit_position(slot).cast("int")
-    byte = F.conv(F.hex(F.substring("bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    return rows.withColumn("piece", F.bitmap_bucket_number(slot)).join(F.broadcast(bits), "piece").where(
-        byte.bitwiseAND(F.pow(F.lit(2), at % 8).cast("int")) > 0).select(*rows.columns)
-
-
 def _common(prefixes: DataFrame) -> DataFrame:
     """Rows whose key occurs with two nodes or more, with the number of rows that have the key."""
     key = Window.partitionBy("key")
