@@ -1,22 +1,17 @@
 """Streaming funnel stage counts from a lead stream and a deal-version stream.
 
-Both streams are keyed by ``mql_id`` into one stateful operator. Its state records whether the
-lead has arrived, the ordering key of the newest deal version and the lead's current contribution
-to the four stages; each micro-batch emits the change of that contribution. A newer deal version
-thus replaces the older one's contribution, a deal that arrives before its lead counts once the
-lead does, and repeated rows change nothing. The stage counts are the sums of the emitted deltas.
+Both streams are keyed by ``mql_id`` into one streaming aggregate. It keeps whether the lead has arrived and
+the newest deal version, and each micro-batch writes what it now holds for the keys that the batch touched.
+A newer deal version thus replaces the older one, a deal that arrives before its lead counts once the lead
+does, and repeated rows change nothing. The stage counts are taken over the newest row of each key.
 """
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from funnelchurn.operators.leads import DEAL_COLUMNS
 from funnelchurn.sources.schemas import CLOSED_DEALS, MQL_LEADS
@@ -26,70 +21,18 @@ from funnelchurn.streaming.batchlog import read_log, write_batch
 STAGES = ["MQL", "SQL", "Presentation", "Won"]
 # Deal version order: updated_at first, then the remaining columns (as in the batch merge).
 DEAL_ORDER = ["updated_at"] + [c for c in DEAL_COLUMNS if c not in ("mql_id", "updated_at")]
-EVENTS = T.StructType([
-    T.StructField("mql_id", T.StringType()), T.StructField("is_lead", T.BooleanType()),
-    T.StructField("deal_key", T.StringType()), T.StructField("has_sdr", T.BooleanType()),
-    T.StructField("has_sr", T.BooleanType()), T.StructField("has_won", T.BooleanType())])
-STATE = T.StructType([
-    T.StructField("lead", T.BooleanType()), T.StructField("deal_key", T.StringType()),
-    T.StructField("sdr", T.BooleanType()), T.StructField("sr", T.BooleanType()),
-    T.StructField("won", T.BooleanType())])
-DELTAS = T.StructType([T.StructField("mql_id", T.StringType())]
-                      + [T.StructField(f"d{i}", T.LongType()) for i in range(4)])
-LOG = "funnel_deltas"
-
-
-def order_key(values) -> tuple:
-    """Null-first ordering key, the same order Spark uses to compare structs."""
-    return tuple((0, 0) if v is None or (isinstance(v, float) and pd.isna(v)) else (1, v)
-                 for v in values)
-
-
-def _contribution(lead: bool, sdr: bool, sr: bool, won: bool) -> list[int]:
-    if not lead:
-        return [0, 0, 0, 0]
-    return [1, int(bool(sdr)), int(bool(sr)), int(bool(won))]
-
-
-def _decode(key: str | None):
-    return None if key is None else order_key([json.loads(v).get("v") for v in json.loads(key)])
-
-
-def track_contribution(key, batches, state):
-    rows = pd.concat(list(batches), ignore_index=True)
-    lead, dkey, sdr, sr, won = (state.get if state.exists else (False, None, False, False, False))
-    before = _contribution(lead, sdr, sr, won)
-    lead = bool(lead) or bool(rows["is_lead"].any())
-    for rec in rows[~rows["is_lead"]].itertuples(index=False):
-        if dkey is None or _decode(rec.deal_key) > _decode(dkey):
-            dkey, sdr, sr, won = rec.deal_key, bool(rec.has_sdr), bool(rec.has_sr), bool(rec.has_won)
-    state.update((lead, dkey, bool(sdr), bool(sr), bool(won)))
-    after = _contribution(lead, sdr, sr, won)
-    delta = [a - b for a, b in zip(after, before)]
-    if any(delta):
-        yield pd.DataFrame([[key[0], *delta]], columns=[f.name for f in DELTAS.fields])
+# The stages after the first are reached when the deal has a value here.
+REACHED = ["sdr_id", "sr_id", "won_date"]
+CHANGES = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("mql_id", T.StringType())]
+                       + [T.StructField(f"in{i}", T.BooleanType()) for i in range(4)])
+LOG = "funnel_changes"
 
 
 def funnel_events(leads: DataFrame, deals: DataFrame) -> DataFrame:
-    """One event stream: leads, and deal versions with a JSON ordering key."""
-    lead_events = leads.select("mql_id", F.lit(True).alias("is_lead"),
-                               F.lit(None).cast("string").alias("deal_key"),
-                               F.lit(False).alias("has_sdr"), F.lit(False).alias("has_sr"),
-                               F.lit(False).alias("has_won"))
-    parts = []
-    for c in DEAL_ORDER:
-        if c in ("updated_at",):
-            parts.append(F.unix_micros(c))
-        elif c == "won_date":
-            parts.append(F.unix_micros(F.col(c).cast("timestamp")))
-        else:
-            parts.append(F.col(c))
-    deal_events = deals.select(
-        "mql_id", F.lit(False).alias("is_lead"),
-        F.to_json(F.array(*[F.to_json(F.struct(p.alias("v"))) for p in parts])).alias("deal_key"),
-        F.col("sdr_id").isNotNull().alias("has_sdr"), F.col("sr_id").isNotNull().alias("has_sr"),
-        F.col("won_date").isNotNull().alias("has_won"))
-    return lead_events.unionByName(deal_events)
+    """One event stream: leads, and deal versions as structs that compare in version order."""
+    deal = F.struct(*DEAL_ORDER)
+    return deals.select("mql_id", F.lit(False).alias("is_lead"), deal.alias("deal")).unionByName(
+        leads.select("mql_id", F.lit(True).alias("is_lead")), allowMissingColumns=True)
 
 
 def start_funnel_counts(spark: SparkSession, lead_dir: str, deal_dir: str, out_root: str,
@@ -102,20 +45,22 @@ def start_funnel_counts(spark: SparkSession, lead_dir: str, deal_dir: str, out_r
         return r.parquet(path)
 
     events = funnel_events(read(lead_dir, MQL_LEADS), read(deal_dir, CLOSED_DEALS))
-    deltas = events.groupBy("mql_id").applyInPandasWithState(
-        track_contribution, DELTAS, STATE, "update", GroupStateTimeout.NoTimeout)
+    newest = events.groupBy("mql_id").agg(F.max("is_lead").alias("lead"), F.max("deal").alias("deal"))
+    changes = newest.where("lead").select("mql_id", F.lit(True).alias("in0"), *[
+        F.col("deal")[c].isNotNull().alias(f"in{i}") for i, c in enumerate(REACHED, 1)])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out_root, LOG, batch_id)
+        write_batch(batch.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "*"), out_root, LOG, batch_id)
 
-    return (deltas.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-                  .foreachBatch(sink).trigger(availableNow=True).start())
+    return (changes.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+                   .foreachBatch(sink).trigger(availableNow=True).start())
 
 
 def funnel_counts(spark: SparkSession, out_root: str) -> DataFrame:
-    d = read_log(spark, out_root, LOG, DELTAS)
-    agg = d.agg(*[F.coalesce(F.sum(f"d{i}"), F.lit(0)).cast("bigint").alias(f"n{i}")
-                  for i in range(4)])
+    stages = [f"in{i}" for i in range(4)]
+    newest = read_log(spark, out_root, LOG, CHANGES).groupBy("mql_id").agg(
+        F.max(F.struct("batch_id", *stages)).alias("now"))
+    agg = newest.agg(*[F.count_if(F.col("now")[c]).alias(c) for c in stages])
     rows = F.array(*[F.struct(F.lit(i + 1).alias("stage_order"), F.lit(s).alias("stage"),
-                              F.col(f"n{i}").alias("leads")) for i, s in enumerate(STAGES)])
+                              F.col(c).alias("leads")) for i, (s, c) in enumerate(zip(STAGES, stages))])
     return agg.select(F.inline(rows))
